@@ -27,7 +27,7 @@ def parse_report_date(text: Column, fmt: str = "M/d/yy") -> Column:
 
     Text that is not a valid date in this form gives NULL.
     """
-    return F.try_to_date(text, F.lit(fmt))
+    return F.try_to_date(text, fmt)
 
 
 def format_report_date(day: Column) -> Column:

@@ -93,7 +93,7 @@ rep_score AS (
 scored AS (
   SELECT r.id AS comment_id, r.submission_id, r.created_utc AS created_time,
     DATE '1970-01-01' + CAST(floor(r.created_utc / 86400) AS INTEGER) AS date,
-    r.score AS c_score, r.s_score, r.author_flair_text AS com_state,
+    r.score AS c_score, r.s_score, r.author_flair_text AS com_state, r.retrieved_on,
     CASE WHEN r.author_flair_text IN (SELECT name FROM state_regions WHERE kind IN ('state', 'district'))
          THEN r.author_flair_text ELSE 'not_state' END AS state,
     1.0 / (1.0 + exp(-(x.sp - 1.25))) AS p_pos,
@@ -335,3 +335,29 @@ SELECT c.target, c.n_pos, c.n_neg,
   CASE WHEN c.n_pos = 0 OR c.n_neg = 0 THEN NULL ELSE coalesce(p.wins, 0)::DOUBLE / (c.n_pos * c.n_neg) END AS auc
 FROM counts c LEFT JOIN pairs p USING (target)"""
 )
+
+TRAINING_FRAME_SQL = (
+    "WITH " + _LABELLED.rstrip(",")
+    + """
+SELECT 'positive' AS target, id, positive AS label, features FROM lab_feat
+UNION ALL SELECT 'negative', id, negative, features FROM lab_feat"""
+)
+
+PHRASES_SQL = _comment_text(
+    """SELECT id, CASE WHEN parsed_text IS NULL THEN NULL ELSE list_transform(
+  list_filter(list_transform(regexp_split_to_array(parsed_text, '(?:^| )[?.,!:;]'), lambda p: trim(p)),
+              lambda p: p <> ''), lambda p: string_split(p, ' ')) END AS phrases
+FROM all_feat"""
+)
+
+LATEST_SCORED_SNAPSHOTS_SQL = _SCORED + """
+SELECT DISTINCT f.comment_id, f.retrieved_on, f.state, f.date, f.p_pos, f.p_neg, f.pos_flag, f.neg_flag
+FROM flagged f JOIN (SELECT comment_id, max(retrieved_on) AS r FROM flagged GROUP BY comment_id) m
+  ON f.comment_id = m.comment_id AND f.retrieved_on = m.r"""
+
+REPORT_DATE_TEXT_SQL = """
+SELECT DISTINCT strftime(DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER), '%-m/%-d/%y') AS date_text,
+       DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS date
+FROM comments"""
+
+DAY_SHARES_POS_SQL = _SCORED + "SELECT date, sum(pos_flag)::DOUBLE / count(*) AS pos_prob FROM flagged GROUP BY date"
