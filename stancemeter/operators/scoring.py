@@ -122,15 +122,16 @@ def _score_fitted(df: DataFrame, model: StanceModel, features: str) -> DataFrame
 
 
 def _score_weights(df: DataFrame, model: StanceModel, features: str, key: tuple[str, ...]) -> DataFrame:
-    exploded = df.select(*key, F.posexplode_outer(features).alias("_pos", "_term"))
+    exploded = df.select(
+        *key, F.col(features).isNull().alias("_no_bag"), F.posexplode_outer(features).alias("_pos", "_term")
+    )
     weights = F.broadcast(model.weights.select(F.col("term").alias("_term"), "w_positive", "w_negative"))
     hit = exploded.join(weights, "_term", "left")
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    summed = hit.groupBy(*key).agg(
+    summed = hit.groupBy(*key, "_no_bag").agg(
         F.sum(F.coalesce("w_positive", F.lit(0.0))).alias("_s_pos"),
         F.sum(F.coalesce("w_negative", F.lit(0.0))).alias("_s_neg"),
         F.sum(first.cast("long")).alias("_copies"),
-        F.max(F.col("_pos").isNull()).alias("_no_bag"),
     )
     scored = summed.select(
         *key,
