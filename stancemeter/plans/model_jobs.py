@@ -65,22 +65,21 @@ def train(
     """
     table = inputs.labelled_training_table(comments_df, labels_df).persist()
     terms = _terms(feat.fit_vocabulary(table, min_df=min_df), min_df)
-    split = mdl.vectorize(mdl.split_train_test(table, seed=seed), terms).persist()
-
-    fits = {}
-    test_aucs = {}
-    validation_rows = []
+    split = mdl.vectorize(mdl.split_train_test(table, seed=seed), terms)
+    split = split.coalesce(mdl.training_partitions(spark, table.count())).persist()
+
+    train_halves = mdl.assign_folds(split.where(F.col("half") == "train"), folds, seed + 1).persist()
+    validation_rows, fits = mdl.cross_validate_all(train_halves, grid, folds, max_iter)
+    missing = [t for t in TARGETS if t not in fits]
+    if missing:
+        raise ValueError(f"no training rows for targets {missing}")
+    tested = None
     for target in TARGETS:
-        rows = split.where(F.col("target") == target)
-        train_half = mdl.assign_folds(rows.where(F.col("half") == "train"), folds, seed + 1).persist()
-        results = mdl.cross_validate(train_half, target, grid, folds, max_iter)
-        validation_rows.extend(results)
-        chosen = next(r[1] for r in results if r[3])
-        fits[target] = mdl.fit_classifier(train_half, chosen, max_iter)
-        test = mdl.probability(fits[target], rows.where(F.col("half") == "test"))
-        auc = mdl.auc_table(test).collect()
-        test_aucs[target] = auc[0]["auc"] if auc else None
-        train_half.unpersist()
+        test = split.where((F.col("target") == target) & (F.col("half") == "test")).select("target", "label", "x")
+        part = mdl.probability(fits[target], test).select("target", "label", "score")
+        tested = part if tested is None else tested.unionByName(part)
+    test_aucs = {r["target"]: r["auc"] for r in mdl.auc_table(tested).collect()}
+    train_halves.unpersist()
 
     model = mdl.stance_model_from_fits(spark, terms, fits)
     mdl.save_models(model, bundle_path)
@@ -104,7 +103,7 @@ def train(
             len(terms),
             int(counts[t]["tr"] or 0) if t in counts else 0,
             int(counts[t]["te"] or 0) if t in counts else 0,
-            test_aucs[t],
+            test_aucs.get(t),
         )
         for t in TARGETS
     ]
@@ -225,7 +224,8 @@ def split_train_test(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
 def _train_halves(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED):
     table = inputs.training_table(spark, folder).persist()
     terms = _terms(feat.fit_vocabulary(table), feat.MIN_DOC_FREQ)
-    split = mdl.vectorize(mdl.split_train_test(table, seed=seed), terms).persist()
+    split = mdl.vectorize(mdl.split_train_test(table, seed=seed), terms)
+    split = split.coalesce(mdl.training_partitions(spark, table.count())).persist()
     return terms, split
 
 
@@ -261,12 +261,8 @@ def cross_validate(
 ) -> DataFrame:
     """target, reg_param, mean_auc, chosen for each target over the grid (train halves)."""
     _, split = _train_halves(spark, folder)
-    rows = []
-    for target in TARGETS:
-        half = split.where((F.col("target") == target) & (F.col("half") == "train"))
-        half = mdl.assign_folds(half, folds, DEFAULT_SEED + 1).persist()
-        rows.extend(mdl.cross_validate(half, target, grid, folds, max_iter))
-        half.unpersist()
+    halves = mdl.assign_folds(split.where(F.col("half") == "train"), folds, DEFAULT_SEED + 1).persist()
+    rows, _ = mdl.cross_validate_all(halves, grid, folds, max_iter, refit=False)
     return spark.createDataFrame(rows, "target string, reg_param double, mean_auc double, chosen boolean")
 
 
