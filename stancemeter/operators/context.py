@@ -6,8 +6,9 @@ Order of work, chosen for large inputs:
    reports need, right at the scan (the filter is pushed into Parquet);
 2. build feature bags and score each comment where it was read, so the body,
    by far the widest column, never crosses the network;
-3. join the narrow scored rows with their posts.  A hot post is handled by
-   adaptive execution, which splits its skewed partition.
+3. join the narrow scored rows with their posts.  Posts that may hold a
+   large share of the comments are found with a one-pass sketch over the
+   link column and salted, so no single task joins a hot post's rows.
 
 Scoring before the join also scores comments whose post is missing (a few
 per cent); that costs less than shuffling every body.
@@ -49,7 +50,10 @@ def scored_comments(
     c = ngram_features(c, "body").drop("body")
     scored = score_comments(c, model, key=_CONTEXT)
     posts = submissions.select(F.col("id").alias("submission_id"), F.col("score").alias("s_score"))
-    joined = scored.join(posts, keys.strip_id_prefix(F.col("link_id")) == posts["submission_id"], "inner")
+    hot = prepare.hot_posts(comments)
+    joined = prepare.join_posts(
+        scored, posts, keys.strip_id_prefix(F.col("link_id")), "submission_id", hot, ("id", "retrieved_on")
+    )
     tagged = prepare.tag_state(joined, regions, flair="author_flair_text")
     flagged = flag_sentiment(
         tagged, model.thresholds["positive"], model.thresholds["negative"]

@@ -47,11 +47,59 @@ def with_date(df: DataFrame, col: str = "created_utc", out: str = "date") -> Dat
     return df.withColumn(out, keys.epoch_to_date(F.col(col)))
 
 
+# A post is hot when it may hold at least this share of the comment rows.
+HOT_POST_SHARE = 0.01
+# Hot posts are spread over this many join keys.
+SALT_BUCKETS = 64
+
+
+def hot_posts(comments: DataFrame, link_col: str = "link_id", share: float = HOT_POST_SHARE) -> list[str]:
+    """Bare post ids that may hold at least ``share`` of the comment rows.
+
+    One pass of Spark's frequent-items sketch over the narrow link column; it
+    returns at most 1 / ``share`` candidates and may include a few that are
+    not hot, which only costs a little extra spreading.
+    """
+    ids = comments.select(keys.strip_id_prefix(F.col(link_col)).alias("_post"))
+    row = ids.stat.freqItems(["_post"], support=share).first()
+    return sorted(v for v in (row[0] if row else []) if v is not None)
+
+
+def join_posts(
+    left: DataFrame,
+    posts: DataFrame,
+    left_key: F.Column,
+    post_key: str,
+    hot: list[str],
+    spread_by: tuple[str, ...],
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Inner equi-join of rows with their posts that spreads hot posts over many tasks.
+
+    Rows under a hot post get a salt from a hash of ``spread_by``; the hot
+    post's row is repeated once per salt, and the join also matches the
+    salt.  Every row still meets its post exactly once, so the result equals
+    the plain join; a post with a tenth of all rows is just split into
+    ``buckets`` parts instead of landing in one task.
+    """
+    if not hot:
+        return left.join(posts, left_key == posts[post_key], "inner")
+    salted = left.withColumn(
+        "_salt",
+        F.when(left_key.isin(hot), F.pmod(F.xxhash64(*spread_by), F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
+    )
+    salts = F.when(F.col(post_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    replicated = posts.withColumn("_post_salt", F.explode(salts))
+    cond = (left_key == replicated[post_key]) & (F.col("_salt") == F.col("_post_salt"))
+    return salted.join(replicated, cond, "inner").drop("_salt", "_post_salt")
+
+
 def join_submissions(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """Put each comment in the context of its post.
 
     Inner join of the comment's bare post id with ``submissions.id``; comments
-    whose post is absent drop out.  Returns created_time, post_title,
+    whose post is absent drop out.  Hot posts are salted (``join_posts``).
+    Returns created_time, post_title,
     com_state, body, comment_id, submission_id, s_score and c_score.
     """
     c = comments.select(
@@ -67,7 +115,8 @@ def join_submissions(comments: DataFrame, submissions: DataFrame) -> DataFrame:
         F.col("title").alias("post_title"),
         F.col("score").alias("s_score"),
     )
-    joined = c.join(s, c["_post"] == s["submission_id"], "inner")
+    hot = hot_posts(comments)
+    joined = join_posts(c, s, F.col("_post"), "submission_id", hot, ("comment_id", "created_time"))
     return joined.select(
         "created_time", "post_title", "com_state", "body",
         "comment_id", "submission_id", "s_score", "c_score",
