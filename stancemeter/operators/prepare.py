@@ -1,9 +1,10 @@
 """Joins, filters and tags that put comments in context before scoring.
 
-The joins are plain equi-joins.  Join strategy is left to Spark: a side whose
-estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast,
-anything larger is shuffled, and adaptive execution splits the partition of a
-hot post (one discussion can hold a tenth or more of all comments).
+The joins are equi-joins.  Join strategy is left to Spark: a side whose
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast
+and anything larger is shuffled.  One discussion can hold a tenth or more of
+all comments, so the comment-post join salts the posts that a frequent-items
+sketch marks as hot, and adaptive execution can still split what remains.
 """
 
 from __future__ import annotations
@@ -155,12 +156,23 @@ def tag_state(df: DataFrame, regions: DataFrame, flair: str = "author_flair_text
     return tagged.withColumn(out, F.coalesce(F.col("_state_name"), F.lit(NOT_STATE))).drop("_state_name")
 
 
-def sample_comments(df: DataFrame, fraction: float = 0.002, seed: int = 17) -> DataFrame:
-    """Bernoulli sample without replacement: each row is kept with probability ``fraction``."""
+def sample_comments(
+    df: DataFrame, fraction: float = 0.002, seed: int = 17, key: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Bernoulli sample without replacement: each row is kept with probability ``fraction``.
+
+    Without ``key`` this is Spark's per-partition sampler.  With ``key`` a
+    row is kept when a seeded hash of its key columns falls below
+    ``fraction``, so the sample is the same however the input is
+    partitioned; rows equal in the key are then kept or dropped together.
+    """
     if fraction >= 1.0:
         return df
     if fraction <= 0.0:
-        return df.limit(0)
+        return df.where(F.lit(False))
+    if key:
+        h = F.xxhash64(F.lit(seed), *[F.col(k) for k in key]).bitwiseAND(F.lit((1 << 53) - 1))
+        return df.where(h.cast("double") / F.lit(float(1 << 53)) < F.lit(fraction))
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 

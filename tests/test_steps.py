@@ -123,6 +123,19 @@ def test_sample_edges(spark):
     n = prepare.sample_comments(df, 0.1, seed=3).count()
     assert abs(n - 200) <= 4 * (2000 * 0.1 * 0.9) ** 0.5 + 1
     assert prepare.sample_comments(df, 0.1, seed=3).count() == n
+    keyed = {r.id for r in prepare.sample_comments(df, 0.1, seed=3, key=("id",)).collect()}
+    again = {r.id for r in prepare.sample_comments(df.repartition(7), 0.1, seed=3, key=("id",)).collect()}
+    assert keyed == again and abs(len(keyed) - 200) <= 4 * (2000 * 0.1 * 0.9) ** 0.5 + 1
+
+
+def test_salted_join_equals_plain_join(spark):
+    left = spark.createDataFrame(
+        [(f"c{i}", "hot" if i % 3 else f"p{i % 5}") for i in range(300)], "id string, post string"
+    )
+    posts = spark.createDataFrame([("hot", 1), ("p0", 2), ("p1", 3), ("p2", 4)], "pid string, score long")
+    salted = prepare.join_posts(left, posts, left["post"], "pid", ["hot", "p1"], ("id",), buckets=8)
+    plain = left.join(posts, left["post"] == posts["pid"])
+    assert sorted(salted.collect()) == sorted(plain.collect())
 
 
 def test_join_labels_multiplies(spark):
