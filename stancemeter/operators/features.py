@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stancemeter.session import work_root
+
 # Spark's default vocabulary cap for CountVectorizer.
 MAX_VOCABULARY = 262_144
 MIN_DOC_FREQ = 10
@@ -49,8 +51,11 @@ def fit_vocabulary(
     terms: a term's rank is the number of kept terms with a higher count plus
     its position among terms of equal count.  The first part comes from a
     table with one row per distinct count; the second is a window per count.
+    The term statistics feed both parts, so they are computed once and
+    checkpointed to the shared work folder.
     """
-    stats = term_document_frequency(df, features).where(F.col("doc_freq") >= min_df)
+    work_root(df.sparkSession)
+    stats = term_document_frequency(df, features).where(F.col("doc_freq") >= min_df).checkpoint()
     counts = stats.groupBy("total_count").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.orderBy(F.desc("total_count")).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_above", F.coalesce(F.sum("_n").over(higher), F.lit(0)))
@@ -81,15 +86,15 @@ def comment_term_counts(
 ) -> DataFrame:
     """key columns, term, count: occurrences of vocabulary terms in each bag.
 
-    ``key`` must identify a row up to exact copies.  Copies hold the same bag
-    at the same positions, so counting distinct positions gives one set of
-    counts per key however many copies there are.  Terms outside the
-    vocabulary are dropped by an inner join with the (broadcast, capped)
-    vocabulary.
+    ``key`` must identify a row up to exact copies; copies count once.  The
+    copies are dropped first, which hash-partitions the rows by ``key``;
+    the per-term count groups by ``key`` plus the term and so reuses that
+    partitioning without another shuffle.  Terms outside the vocabulary are
+    dropped by an inner join with the broadcast vocabulary, whose size the
+    vocabulary cap bounds.
     """
-    exploded = comments.select(*key, F.posexplode_outer(features).alias("pos", "term")).where(
-        F.col("term").isNotNull()
-    )
-    vocab = F.broadcast(vocabulary.select("term").distinct())
+    snapshots = comments.dropDuplicates(list(key))
+    exploded = snapshots.select(*key, F.explode_outer(features).alias("term")).where(F.col("term").isNotNull())
+    vocab = F.broadcast(vocabulary.select("term"))
     hits = exploded.join(vocab, "term", "inner")
-    return hits.groupBy(*key, "term").agg(F.count_distinct("pos").cast("long").alias("count"))
+    return hits.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("count"))

@@ -70,7 +70,7 @@ def term_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def comment_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """id, retrieved_on, term, count of vocabulary terms in each comment snapshot."""
     vocab = inputs.vocabulary(spark, folder)
-    bodies = _bodies(spark, folder).where(F.col("body").isNotNull())
+    bodies = _bodies(spark, folder).where(F.col("body").isNotNull()).dropDuplicates(["id", "retrieved_on"])
     return feat.comment_term_counts(tx.ngram_features(bodies, "body"), vocab)
 
 
