@@ -50,7 +50,7 @@ def scored_comments(
     c = ngram_features(c, "body").drop("body")
     scored = score_comments(c, model, key=_CONTEXT)
     posts = submissions.select(F.col("id").alias("submission_id"), F.col("score").alias("s_score"))
-    hot = prepare.hot_posts(comments)
+    hot = [] if comments.isStreaming else prepare.hot_posts(comments)
     joined = prepare.join_posts(
         scored, posts, keys.strip_id_prefix(F.col("link_id")), "submission_id", hot, ("id", "retrieved_on")
     )

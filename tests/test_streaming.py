@@ -85,3 +85,24 @@ def test_daily_counts_resume_without_double_counting(spark, tmp_dir):
     again = jobs.streaming_daily_sentiment(spark, table, f"{tmp_dir}/daily", f"{tmp_dir}/c2")
     batch = reports.sentiment_by_day(spark.read.parquet(table))
     assert sorted(again.collect()) == sorted(batch.collect())
+
+
+def test_fitted_models_score_a_stream_in_the_jvm(spark, tmp_dir):
+    from stancemeter.operators import model as mdl
+
+    src, table = f"{tmp_dir}/src", f"{tmp_dir}/scored"
+    subs, regions = _tables(spark)
+    rows = [(i % 2, ["good"] * (i % 3) + ["bad"] * (i % 2) + [""]) for i in range(40)]
+    train = mdl.vectorize(spark.createDataFrame(rows, "label int, features array<string>"), ["good", "bad", ""])
+    fits = {t: mdl.fit_classifier(train, 0.5, 20) for t in ("positive", "negative")}
+    model = mdl.stance_model_from_fits(spark, ["good", "bad", ""], fits)
+    _drop_file(src, "a.json", _rows(0, 30))
+    streamed = jobs.streaming_score_comments(spark, src, subs, regions, model, table, f"{tmp_dir}/ckpt")
+    every = spark.read.schema(
+        "id string, link_id string, parent_id string, author string, community string, body string, "
+        "created_utc long, retrieved_on long, score long, author_flair_text string"
+    ).json(src)
+    batch = context.scored_comments(every, subs, regions, model)
+    a = sorted(streamed.drop("retrieved_on").collect(), key=repr)
+    b = sorted(batch.collect(), key=repr)
+    assert len(a) == len(b) and a == b
