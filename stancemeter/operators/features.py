@@ -37,34 +37,68 @@ def term_document_frequency(df: DataFrame, features: str = "features") -> DataFr
     )
 
 
+# Terms per range bucket when a tie group at the vocabulary cap is ranked.
+TIE_ROWS_PER_BUCKET = 100_000
+
+
 def fit_vocabulary(
     df: DataFrame,
     features: str = "features",
     min_df: int = MIN_DOC_FREQ,
     max_terms: int = MAX_VOCABULARY,
+    tie_rows_per_bucket: int = TIE_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """term, rank, doc_freq, total_count of the terms kept for the model.
 
     Terms found in at least ``min_df`` rows are ranked by total_count
     descending, then term ascending by code point; ranks run from 0 and stop
-    below ``max_terms``.  The rank is computed without a global sort of all
-    terms: a term's rank is the number of kept terms with a higher count plus
-    its position among terms of equal count.  The first part comes from a
-    table with one row per distinct count; the second is a window per count.
-    The term statistics feed both parts, so they are computed once and
-    checkpointed to the shared work folder.
+    below ``max_terms``.  No global sort of all terms is needed: a term's rank
+    is the number of kept terms with a higher count (from a table with one
+    row per distinct count) plus its position among terms of equal count.
+
+    Count groups that lie wholly below the cap hold fewer than ``max_terms``
+    terms together, so a window per count ranks them within a proven bound.
+    The one group that straddles the cap can be arbitrarily large (many
+    terms tied at a low count); it is range-partitioned by term into
+    balanced buckets, each bucket's start comes from a small table of bucket
+    sizes, and a window per bucket adds the position inside it.  The term
+    statistics feed several branches, so they are checkpointed to the shared
+    work folder.
     """
-    work_root(df.sparkSession)
+    spark = df.sparkSession
+    work_root(spark)
     stats = term_document_frequency(df, features).where(F.col("doc_freq") >= min_df).checkpoint()
     counts = stats.groupBy("total_count").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.orderBy(F.desc("total_count")).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_above", F.coalesce(F.sum("_n").over(higher), F.lit(0)))
-    counts = counts.where(F.col("_above") < max_terms).select("total_count", "_above")
+    counts = counts.where(F.col("_above") < max_terms).checkpoint()
+
+    whole = counts.where(F.col("_above") + F.col("_n") <= max_terms).select("total_count", "_above")
     within = Window.partitionBy("total_count").orderBy("term")
-    ranked = stats.join(counts, "total_count").withColumn(
-        "rank", (F.col("_above") + F.row_number().over(within) - 1).cast("int")
+    ranked = stats.join(whole, "total_count").select(
+        "term", (F.col("_above") + F.row_number().over(within) - 1).cast("int").alias("rank"),
+        "doc_freq", "total_count",
+    )
+    cut = counts.where(F.col("_above") + F.col("_n") > max_terms).collect()
+    if not cut:
+        return ranked
+    tie_count, above, size = cut[0]["total_count"], cut[0]["_above"], cut[0]["_n"]
+    buckets = max(1, min(-(-size // tie_rows_per_bucket), 4 * spark.sparkContext.defaultParallelism))
+    tied = (
+        stats.where(F.col("total_count") == tie_count)
+        .repartitionByRange(buckets, "term")
+        .withColumn("_bucket", F.spark_partition_id())
+        .checkpoint()
+    )
+    sizes = tied.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    in_bucket = Window.partitionBy("_bucket").orderBy("term")
+    position = F.col("_start") + F.row_number().over(in_bucket) - 1
+    tail = tied.join(F.broadcast(starts), "_bucket").select(
+        "term", (F.lit(above) + position).cast("int").alias("rank"), "doc_freq", "total_count"
     )
-    return ranked.where(F.col("rank") < max_terms).select("term", "rank", "doc_freq", "total_count")
+    return ranked.unionByName(tail.where(F.col("rank") < max_terms))
 
 
 def vocabulary_frame(spark, terms: list[str]) -> DataFrame:

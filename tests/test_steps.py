@@ -73,6 +73,14 @@ def test_vocabulary_cap(spark):
     assert [r.term for r in vocab] == ["x", "t00", "t01", "t02", "t03"]
 
 
+def test_vocabulary_cap_inside_a_large_tie(spark):
+    rows = [([f"w{i:03d}" for i in range(60)] + ["top"] * 3,) for _ in range(10)]
+    df = spark.createDataFrame(rows, "features array<string>")
+    vocab = feat.fit_vocabulary(df, max_terms=25, tie_rows_per_bucket=7).orderBy("rank").collect()
+    assert [r.rank for r in vocab] == list(range(25))
+    assert [r.term for r in vocab] == ["top"] + [f"w{i:03d}" for i in range(24)]
+
+
 def test_flag_thresholds_are_strict(spark):
     df = spark.createDataFrame([(0.2, 0.25), (0.2001, 0.2501), (0.9, 0.1)], "p_pos double, p_neg double")
     got = [(r.pos_flag, r.neg_flag) for r in flag_sentiment(df).collect()]
