@@ -66,7 +66,7 @@ def train(
     table = inputs.labelled_training_table(comments_df, labels_df).persist()
     terms = _terms(feat.fit_vocabulary(table, min_df=min_df), min_df)
     split = mdl.vectorize(mdl.split_train_test(table, seed=seed), terms)
-    split = split.coalesce(mdl.training_partitions(spark, table.count())).persist()
+    split = mdl.balance_training_rows(split, table.count()).persist()
 
     train_halves = mdl.assign_folds(split.where(F.col("half") == "train"), folds, seed + 1).persist()
     validation_rows, fits = mdl.cross_validate_all(train_halves, grid, folds, max_iter)
@@ -225,7 +225,7 @@ def _train_halves(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED):
     table = inputs.training_table(spark, folder).persist()
     terms = _terms(feat.fit_vocabulary(table), feat.MIN_DOC_FREQ)
     split = mdl.vectorize(mdl.split_train_test(table, seed=seed), terms)
-    split = split.coalesce(mdl.training_partitions(spark, table.count())).persist()
+    split = mdl.balance_training_rows(split, table.count()).persist()
     return terms, split
 
 

@@ -85,10 +85,15 @@ def sentiment_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_series(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_comment_table(spark, folder).cache()
-    return reports.score_series(
-        reports.sentiment_by_comment_score(scored), reports.sentiment_by_submission_score(scored)
-    )
+    """Both vote-score reports from one grouping-sets pass, reshaped into chart points."""
+    union = reports.all_reports(scored_comment_table(spark, folder))
+    by = {
+        name: union.where(F.col("report") == name).select(
+            F.col("key").cast("bigint").alias(col), "pos_prob", "neg_prob"
+        )
+        for name, col in (("comment_score", "c_score"), ("submission_score", "s_score"))
+    }
+    return reports.score_series(by["comment_score"], by["submission_score"])
 
 
 def all_reports(spark: SparkSession, folder: str) -> DataFrame:
