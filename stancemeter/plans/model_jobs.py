@@ -280,6 +280,8 @@ def save_models(spark: SparkSession, folder: str, bundle_path: str | None = None
 
 def load_models(spark: SparkSession, folder: str, bundle_path: str | None = None) -> DataFrame:
     """Save the fixed-weight bundle, load it in a new session, and flag comments with it."""
+    from stancemeter.functions import keys
+    from stancemeter.operators import prepare
     from stancemeter.operators.prepare import quote_or_sarcasm_free
     from stancemeter.operators.scoring import flag_sentiment, score_comments
     from stancemeter.operators.text import ngram_features
@@ -289,10 +291,14 @@ def load_models(spark: SparkSession, folder: str, bundle_path: str | None = None
     fresh = spark.newSession()
     loaded = mdl.load_models(fresh, bundle_path)
     key = ("id", "retrieved_on", "link_id")
-    c = inputs.comments(fresh, folder).select(*key, "body").where(quote_or_sarcasm_free(F.col("body")))
+    comments = inputs.comments(fresh, folder)
+    c = comments.select(*key, "body").where(quote_or_sarcasm_free(F.col("body")))
     scored = score_comments(ngram_features(c, "body").drop("body"), loaded, key=key)
     posts = inputs.submissions(fresh, folder).select(F.col("id").alias("submission_id"))
-    joined = scored.join(posts, F.substring("link_id", 4, 2147483647) == posts["submission_id"], "inner")
+    joined = prepare.join_posts(
+        scored, posts, keys.strip_id_prefix(F.col("link_id")), "submission_id",
+        prepare.hot_posts(comments), ("id", "retrieved_on"),
+    )
     flagged = flag_sentiment(joined, loaded.thresholds["positive"], loaded.thresholds["negative"])
     return flagged.select(F.col("id").alias("comment_id"), "submission_id", "p_pos", "p_neg", "pos_flag", "neg_flag")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stancemeter.functions import keys
 from stancemeter.operators import context, prepare, reports
 from stancemeter.operators.prepare import quote_or_sarcasm_free
 from stancemeter.operators.scoring import flag_sentiment as flag
@@ -29,10 +30,14 @@ def _scored_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """comment_id, submission_id, p_pos, p_neg for reportable comments with a post."""
     model = inputs.stand_in(spark, folder)
     key = ("id", "retrieved_on", "link_id")
-    c = inputs.comments(spark, folder).select(*key, "body").where(quote_or_sarcasm_free(F.col("body")))
+    comments = inputs.comments(spark, folder)
+    c = comments.select(*key, "body").where(quote_or_sarcasm_free(F.col("body")))
     scored = score(ngram_features(c, "body").drop("body"), model, key=key)
     posts = inputs.submissions(spark, folder).select(F.col("id").alias("submission_id"))
-    joined = scored.join(posts, F.substring("link_id", 4, 2147483647) == posts["submission_id"], "inner")
+    joined = prepare.join_posts(
+        scored, posts, keys.strip_id_prefix(F.col("link_id")), "submission_id",
+        prepare.hot_posts(comments), ("id", "retrieved_on"),
+    )
     return joined.select(F.col("id").alias("comment_id"), "submission_id", "p_pos", "p_neg")
 
 
