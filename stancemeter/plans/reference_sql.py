@@ -361,3 +361,11 @@ SELECT DISTINCT strftime(DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS
 FROM comments"""
 
 DAY_SHARES_POS_SQL = _SCORED + "SELECT date, sum(pos_flag)::DOUBLE / count(*) AS pos_prob FROM flagged GROUP BY date"
+
+_SCORED_LATEST = _SCORED.replace(
+    "FROM comments c JOIN submissions s ON substr(c.link_id, 4) = s.id",
+    "FROM (SELECT DISTINCT k.* FROM comments k JOIN (SELECT id, max(retrieved_on) AS r FROM comments GROUP BY id) m"
+    " ON k.id = m.id AND k.retrieved_on = m.r) c JOIN submissions s ON substr(c.link_id, 4) = s.id",
+)
+
+LATEST_SNAPSHOT_REPORTS_SQL = ALL_REPORTS_SQL.replace(_SCORED, _SCORED_LATEST, 1)

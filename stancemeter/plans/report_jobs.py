@@ -106,6 +106,14 @@ def all_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports.all_reports(scored_comment_table(spark, folder))
 
 
+def latest_snapshot_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The five reports over each comment's most recent snapshot, so repeated crawls count once."""
+    model = inputs.stand_in(spark, folder)
+    latest = prepare.latest_comment_snapshots(inputs.comments(spark, folder))
+    scored = context.scored_comments(latest, inputs.submissions(spark, folder), inputs.regions(spark, folder), model)
+    return reports.all_reports(scored)
+
+
 def sampled_state_report(
     spark: SparkSession, folder: str, fraction: float = 0.002, seed: int = 17
 ) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Jobs that must cut lineage or keep intermediate tables write them under the
 folder that the cluster names in ``spark.checkpoint.dir``: every executor can
-reach it, so the tables survive the loss of any executor.  A session without
-that setting gets a fresh folder of its own, which suits tests and one-machine
-runs.
+reach it, so the tables survive the loss of any executor.  A local session
+without that setting gets a fresh folder of its own, which suits tests and
+one-machine runs; a cluster session without it is an error.
 """
 
 from __future__ import annotations
@@ -34,6 +34,11 @@ def work_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_KEY} to a folder that every executor can reach; "
+                "a folder on the driver's machine is not shared"
+            )
         configured = tempfile.mkdtemp(prefix="stancemeter-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

@@ -103,3 +103,15 @@ def test_one_tokenizer_and_no_python_in_plan(spark):
         assert execution.optimizedPlan().toString().count("regexp_extract_all") == 1
         physical = execution.executedPlan().toString()
         assert "BatchEvalPython" not in physical and "ArrowEvalPython" not in physical
+
+
+def test_sql_functions(spark):
+    from stancemeter.plans.io_jobs import register_sql
+
+    register_sql(spark, {})
+    row = spark.sql(
+        "SELECT parser('a b') AS bag, parser(NULL) AS none, strip_t3('t3_abc') AS post, strip_t3('t3') AS empty, "
+        "strip_t3(NULL) AS missing"
+    ).first()
+    assert row.bag == ["a b", "a_b", "", "a", "b", "a_b", ""]
+    assert row.none is None and row.post == "abc" and row.empty == "" and row.missing is None
