@@ -6,6 +6,7 @@ every writer leaves replacing an existing target to Spark's save modes.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,14 +86,6 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def load_cached(
     spark: SparkSession,
     json_path: str,
@@ -101,11 +94,16 @@ def load_cached(
 ) -> DataFrame:
     """Read the Parquet copy of a raw JSON table, converting the JSON once when it is missing.
 
-    Only a missing copy counts as a cache miss: any other failure to read the
-    copy is raised.  The returned frame always reads the Parquet copy.
+    Only a missing copy (Spark's PATH_NOT_FOUND) counts as a cache miss; any
+    other failure to read the copy is raised.  The returned frame always
+    reads the Parquet copy.
     """
-    if not path_exists(spark, cache_path):
-        scan_json(spark, json_path, schema).write.mode("errorifexists").parquet(cache_path)
+    try:
+        return spark.read.parquet(cache_path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    scan_json(spark, json_path, schema).write.mode("errorifexists").parquet(cache_path)
     return spark.read.parquet(cache_path)
 
 

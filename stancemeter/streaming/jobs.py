@@ -12,14 +12,16 @@
 * ``merge_scored_snapshots`` upserts scored snapshots into a table keyed by
   comment id, keeping the most recently crawled version.
 
-Keyed tables are stored as numbered versions: batch ``n`` reads the newest
-version below ``n``, merges, and writes version ``n`` with overwrite, so a
-replayed batch rewrites the same version and changes nothing else.
+Keyed tables are stored as numbered versions with a commit log: batch ``n``
+reads the newest committed version below ``n``, merges, writes version ``n``
+with overwrite and then appends ``n`` to the log, so a replayed batch
+rewrites the same version and changes nothing else.
 """
 
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,9 +144,13 @@ def streaming_score_comments(
     return spark.read.parquet(table_path)
 
 
+# Files of the scored table taken per micro-batch by the downstream streams.
+SCORED_FILES_PER_BATCH = 16
+
+
 def _scored_table_stream(spark: SparkSession, table_path: str) -> DataFrame:
     schema = T.StructType(list(schemas.SCORED_COMMENTS.fields) + [T.StructField("retrieved_on", T.LongType())])
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(table_path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", SCORED_FILES_PER_BATCH).parquet(table_path)
 
 
 def _counts(stream: DataFrame, key: str) -> DataFrame:
@@ -187,24 +193,30 @@ def streaming_daily_sentiment(
     return spark.read.parquet(out_path)
 
 
+def _versions(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/versions"
+
+
+def _commits(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/commits"
+
+
 def latest_version(spark: SparkSession, table_path: str, below: int | None = None) -> str | None:
-    """Path of the newest stored version of a keyed table (optionally below a batch id)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
+    """Path of the newest committed version of a keyed table (optionally below a batch id).
+
+    A version counts once its number is in the table's commit log, which is
+    appended only after the version's files are written.
+    """
+    try:
+        log = spark.read.parquet(_commits(table_path))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith(VERSION_PREFIX):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        n = int(name[len(VERSION_PREFIX):])
-        if (below is None or n < below) and (best is None or n > best):
-            best = n
-    return None if best is None else f"{table_path.rstrip('/')}/{VERSION_PREFIX}{best}"
+    if below is not None:
+        log = log.where(F.col("version") < below)
+    newest = log.agg(F.max("version").alias("v")).first()["v"]
+    return None if newest is None else f"{_versions(table_path)}/{VERSION_PREFIX}{newest}"
 
 
 def upsert_version(
@@ -218,7 +230,9 @@ def upsert_version(
     """Write version ``batch_id`` of a keyed table: the previous version with ``changes`` merged in.
 
     A change replaces the stored row of its key; with ``newer`` it does so
-    only when its ``newer`` value is greater.
+    only when its ``newer`` value is greater.  The version is written with
+    overwrite and then recorded in the commit log, so a replayed batch
+    rewrites the same version from the same predecessor.
     """
     previous = latest_version(spark, table_path, below=batch_id)
     merged = changes
@@ -229,7 +243,8 @@ def upsert_version(
         else:
             both = old.unionByName(changes)
             merged = both.groupBy(key).agg(F.max_by(F.struct(*both.columns), F.col(newer)).alias("_r")).select("_r.*")
-    merged.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{VERSION_PREFIX}{batch_id}")
+    merged.write.mode("overwrite").parquet(f"{_versions(table_path)}/{VERSION_PREFIX}{batch_id}")
+    spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(_commits(table_path))
 
 
 def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -70,10 +70,10 @@ def test_load_cached_cold_warm_and_half_present(spark, tmp_dir):
     cache = f"{tmp_dir}/cache/comments.parquet"
     cold = files.load_cached(spark, f"{tmp_dir}/comments", cache, schemas.COMMENTS)
     assert cold.count() == 4
-    assert files.path_exists(spark, cache)
+    assert os.path.isdir(cache)
     warm = files.load_cached(spark, f"{tmp_dir}/missing-json", cache, schemas.COMMENTS)
     assert warm.count() == 4
-    assert not files.path_exists(spark, f"{tmp_dir}/cache/submissions.parquet")
+    assert not os.path.exists(f"{tmp_dir}/cache/submissions.parquet")
 
 
 def test_load_cached_surfaces_a_broken_copy(spark, tmp_dir):
