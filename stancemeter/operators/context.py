@@ -40,15 +40,18 @@ def scored_comments(
     regions: DataFrame,
     model: StanceModel,
     keep_retrieved_on: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The scored comment table: context, UTC day, state tag, probabilities and flags.
 
     One row per comment row that has a post in ``submissions`` and passes
-    the quote and sarcasm filter, repeated rows included.
+    the quote and sarcasm filter, repeated rows included.  ``carry`` names
+    further comment columns to keep, such as the community.
     """
-    c = comments.select(*_CONTEXT, "body").where(prepare.quote_or_sarcasm_free(F.col("body")))
+    kept = _CONTEXT + tuple(col for col in carry if col not in _CONTEXT)
+    c = comments.select(*kept, "body").where(prepare.quote_or_sarcasm_free(F.col("body")))
     c = ngram_features(c, "body").drop("body")
-    scored = score_comments(c, model, key=_CONTEXT)
+    scored = score_comments(c, model, key=kept)
     posts = submissions.select(F.col("id").alias("submission_id"), F.col("score").alias("s_score"))
     hot = [] if comments.isStreaming else prepare.hot_posts(comments)
     joined = prepare.join_posts(
@@ -74,4 +77,5 @@ def scored_comments(
     ]
     if keep_retrieved_on:
         cols.append("retrieved_on")
+    cols.extend(col for col in carry if col not in _CONTEXT)
     return flagged.select(*cols)

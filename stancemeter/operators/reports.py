@@ -60,6 +60,11 @@ def sentiment_by_submission_score(scored: DataFrame) -> DataFrame:
     return _shares(scored, "s_score")
 
 
+def sentiment_by_community(scored: DataFrame) -> DataFrame:
+    """community, pos_prob, neg_prob: flagged shares per forum community."""
+    return _shares(scored, "community")
+
+
 REPORTS = {
     "submission": sentiment_by_submission,
     "day": sentiment_by_day,

@@ -93,7 +93,7 @@ rep_score AS (
 scored AS (
   SELECT r.id AS comment_id, r.submission_id, r.created_utc AS created_time,
     DATE '1970-01-01' + CAST(floor(r.created_utc / 86400) AS INTEGER) AS date,
-    r.score AS c_score, r.s_score, r.author_flair_text AS com_state, r.retrieved_on,
+    r.score AS c_score, r.s_score, r.author_flair_text AS com_state, r.retrieved_on, r.community,
     CASE WHEN r.author_flair_text IN (SELECT name FROM state_regions WHERE kind IN ('state', 'district'))
          THEN r.author_flair_text ELSE 'not_state' END AS state,
     1.0 / (1.0 + exp(-(x.sp - 1.25))) AS p_pos,
@@ -222,6 +222,7 @@ SHARES_BY_DAY_SQL = _SCORED + _shares("date")
 SHARES_BY_STATE_SQL = _SCORED + _shares("state", "WHERE state <> 'not_state'")
 SHARES_BY_COMMENT_SCORE_SQL = _SCORED + _shares("c_score")
 SHARES_BY_SUBMISSION_SCORE_SQL = _SCORED + _shares("s_score")
+SHARES_BY_COMMUNITY_SQL = _SCORED + _shares("community")
 
 SHARES_BY_DAY_WITHOUT_BAD_DAYS_SQL = (
     _SCORED + ", d AS (" + _shares("date") + ") SELECT * FROM d WHERE date IS NULL OR date <> DATE '2018-12-31'"

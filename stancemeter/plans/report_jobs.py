@@ -114,6 +114,16 @@ def latest_snapshot_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports.all_reports(scored)
 
 
+def sentiment_by_community(spark: SparkSession, folder: str) -> DataFrame:
+    """community, pos_prob, neg_prob: flagged shares in each forum community."""
+    model = inputs.stand_in(spark, folder)
+    scored = context.scored_comments(
+        inputs.comments(spark, folder), inputs.submissions(spark, folder), inputs.regions(spark, folder), model,
+        carry=("community",),
+    )
+    return reports.sentiment_by_community(scored)
+
+
 def sampled_state_report(
     spark: SparkSession, folder: str, fraction: float = 0.002, seed: int = 17
 ) -> DataFrame:

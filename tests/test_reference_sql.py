@@ -50,6 +50,7 @@ CASES = [
     ("score_series", report_jobs.score_series, sql.SCORE_POINTS_SQL),
     ("all_reports", report_jobs.all_reports, sql.ALL_REPORTS_SQL),
     ("latest_snapshot_reports", report_jobs.latest_snapshot_reports, sql.LATEST_SNAPSHOT_REPORTS_SQL),
+    ("sentiment_by_community", report_jobs.sentiment_by_community, sql.SHARES_BY_COMMUNITY_SQL),
     ("sink_parquet", io_jobs.sink_parquet, sql.SCORED_COMMENTS_SQL),
     ("export_reports_csv", io_jobs.export_reports_csv, sql.ALL_REPORTS_SQL),
     ("scan_report_csv", io_jobs.scan_report_csv, sql.DAY_SHARES_POS_SQL),
