@@ -5,7 +5,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from stancemeter.operators import model as mdl
 from stancemeter.operators.scoring import StanceModel, score_comments
@@ -172,4 +171,3 @@ def test_training_summary(spark, sf01, tmp_dir):
         assert r.train_rows + r.test_rows == r.labelled_rows
         assert 0.5 < r.test_auc <= 1.0
     assert rows["positive"].vocabulary_size == len(result.model.vocabulary)
-    assert F is not None
