@@ -171,3 +171,20 @@ def test_training_summary(spark, sf01, tmp_dir):
         assert r.train_rows + r.test_rows == r.labelled_rows
         assert 0.5 < r.test_auc <= 1.0
     assert rows["positive"].vocabulary_size == len(result.model.vocabulary)
+
+
+def test_trained_bundle_loads_fitted_models(spark, tmp_dir):
+    rows = [(i % 2, ["a"] * (i % 3) + ["b"] * (i % 2)) for i in range(40)]
+    train = mdl.vectorize(spark.createDataFrame(rows, "label int, features array<string>"), ["a", "b"])
+    fits = {t: mdl.fit_classifier(train, 0.1, 30) for t in ("positive", "negative")}
+    model = mdl.stance_model_from_fits(spark, ["a", "b"], fits)
+    path = f"{tmp_dir}/bundle"
+    mdl.save_models(model, path)
+    loaded = mdl.load_models(spark, path)
+    assert loaded.fitted is not None
+    bags = spark.createDataFrame([(f"r{i}", b) for i, (_, b) in enumerate(rows)], "id string, features array<string>")
+    before = {r.id: (r.p_pos, r.p_neg) for r in score_comments(bags, model).collect()}
+    after = {r.id: (r.p_pos, r.p_neg) for r in score_comments(bags, loaded).collect()}
+    assert before == after
+    mdl.save_models(_toy_model(spark), path)
+    assert mdl.load_models(spark, path).fitted is None
