@@ -199,3 +199,15 @@ def test_all_reports_match_single_reports(spark):
             single[(r.report, r.key)] = (r.pos_prob, r.neg_prob)
     assert union == single
     assert ("state", None) not in union and ("comment_score", None) in union
+
+
+def test_report_dates_parse_and_format(spark):
+    from pyspark.sql import functions as F
+
+    from stancemeter.functions import keys
+
+    df = spark.createDataFrame([("12/5/18",), ("1/2/19",), ("13/1/18",), ("2/30/18",), ("x",), (None,)], "t string")
+    got = [r.d for r in df.select(keys.parse_report_date(F.col("t")).alias("d")).collect()]
+    assert got == [dt.date(2018, 12, 5), dt.date(2019, 1, 2), None, None, None, None]
+    day = spark.createDataFrame([(dt.date(2018, 12, 5),)], "d date")
+    assert day.select(keys.format_report_date(F.col("d")).alias("t")).first().t == "12/5/18"
