@@ -246,9 +246,8 @@ def evaluate_auc(spark: SparkSession, folder: str) -> DataFrame:
     from stancemeter.operators.scoring import score_comments
 
     table = inputs.training_table(spark, folder)
-    keyed = mdl.with_copy_number(table, ["id", "body", "labeldjt"])
-    key = ("id", "body", "labeldjt", "_copy", "positive", "negative")
-    scored = score_comments(keyed.select(*key, "features"), model, key=key)
+    key = ("id", "body", "labeldjt", "positive", "negative")
+    scored = score_comments(table.select(*key, "features"), model, key=key)
     per_target = scored.select(F.lit("positive").alias("target"), F.col("positive").alias("label"),
                                F.col("p_pos").alias("score")).unionByName(
         scored.select(F.lit("negative").alias("target"), F.col("negative").alias("label"),
