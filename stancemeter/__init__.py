@@ -1,0 +1 @@
+"""Stance measurement over forum comments as Spark DataFrame jobs."""
