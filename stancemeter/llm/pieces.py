@@ -80,16 +80,12 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         lambda i: F.substring(marked, i * CHUNK + 1, F.lit(CHUNK)),
     )
     chunks = words.select("word", F.posexplode(parts).alias("part", "chunk"))
-    size = F.length("chunk")
-
-    def from_start(start: Column) -> Column:
-        stops = F.sequence(start + 1, F.least(size, start + longest))
-        return F.transform(
-            stops, lambda stop: F.struct(stop.alias("stop"), start.alias("start"), F.substring("chunk", start + 1, stop - start).alias("piece"))
-        )
-
-    spans = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), from_start))
-    edges = chunks.select("word", "part", F.explode(spans).alias("span")).select("word", "part", "span.*")
+    starts = F.sequence(F.lit(0), F.length("chunk") - 1)
+    edges = chunks.select("word", "part", "chunk", F.explode(starts).alias("start"))
+    stops = F.sequence(F.col("start") + 1, F.least(F.length("chunk"), F.col("start") + longest))
+    edges = edges.select("*", F.explode(stops).alias("stop"))
+    piece = F.substring("chunk", F.col("start") + 1, F.col("stop") - F.col("start"))
+    edges = edges.select("word", "part", "start", "stop", piece.alias("piece"))
     # The piece table is as large as the vocabulary, whatever the corpus.
     edges = edges.join(F.broadcast(table), "piece", "left").where("id is not null or stop = start + 1")
     raw = F.hex(F.encode("piece", "UTF-8"))
@@ -104,7 +100,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         F.coalesce("score", F.lit(unknown)).alias("score"),
         F.when(F.col("id").isNotNull(), F.array("id")).otherwise(as_bytes).alias("ids"),
     )
-    lattice = edges.groupBy("word", "part").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    lattice = edges.groupBy("word", "part").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     begin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
 
     def extend(best: Column, e: Column) -> Column:
@@ -120,7 +116,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         )
 
     paths = lattice.select("word", "part", F.aggregate("edges", begin, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
-    whole = paths.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("parts"))
+    whole = paths.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("parts"))
     return whole.select("word", F.flatten(F.col("parts.ids")).alias("ids"))
 
 
