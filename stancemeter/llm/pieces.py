@@ -32,6 +32,7 @@ MARK = "▁"  # stands for the space before a word
 CHUNK = 64  # characters; longer words are encoded in parts
 COMMON_WORDS = 1 << 17  # words whose ids every task gets
 BLOCK_CHARS = 16 << 20  # text put together in one task, about
+LATTICE_WORDS = 40_000  # words whose edges one task groups, about, so that they fit its memory
 UNKNOWN_PENALTY = 10.0
 
 
@@ -133,7 +134,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     counts = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").count()
     counts = stored(counts, "words")
-    words = stored(encode_words(counts.select("word"), model), "encoded-words")
+    spread = counts.select("word").repartition(counts.count() // LATTICE_WORDS + 1, "word")
+    words = stored(encode_words(spread, model), "encoded-words")
     common = counts.where(F.length("word") <= CHUNK).orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
     common = stored(common.select("word"), "common-words")
     known = words.join(F.broadcast(common), "word").toPandas()
