@@ -8,7 +8,10 @@ copies are common, and would hide the very groups that are sought.
 Improved consistent weighted sampling draws shingles so that two texts draw the
 same one with a probability equal to their similarity.  Texts that agree on all
 draws of a band share a bucket.  In each bucket a few documents are compared
-exactly with the others, until that links no more groups.
+exactly with the others: first the one that meets most documents, then a few from
+the groups that are still apart.  Buckets of up to PIVOTS such groups are compared in
+full.  In a larger one a document can stay apart whose only partners are uncommon
+members of a large group.
 """
 
 from __future__ import annotations
@@ -172,7 +175,9 @@ def _candidate_pairs(buckets: DataFrame, groups: DataFrame | None, turn: int) ->
     else:
         placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    order = F.struct(F.xxhash64(F.lit(turn), "doc_id").alias("h"), F.col("doc_id").alias("pivot"))
+    # The first pivot is the member that meets most others: the text that its group was copied from, as a rule.
+    first = -F.col("met") if groups is None else F.xxhash64(F.lit(turn), "doc_id")
+    order = F.struct(first.alias("h"), F.col("doc_id").alias("pivot"))
     firsts = placed.groupBy("bucket", F.col("component").alias("own")).agg(F.min(order).alias("first"))
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("first"))
     pivots = firsts.withColumn("rank", rank).where(F.col("rank") <= (1 if groups is None else PIVOTS))
@@ -195,8 +200,10 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     signed = stored(_signatures(texts, rarity), "signatures")
     classes = signed.groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     keys = classes.select("first.doc_id", F.explode("first.bands").alias("bucket"))
-    shared = keys.groupBy("bucket").count().where("count > 1").select("bucket")
-    buckets = stored(keys.join(shared, "bucket"), "buckets")
+    shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(keys.join(shared, "bucket"), "members")
+    met = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
+    buckets = stored(members.join(met, "doc_id").select("doc_id", "bucket", "met"), "buckets")
     sets = stored(
         _shingle_sets(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), rarity), "shingles"
     )
@@ -205,9 +212,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     same = signed.join(classes.select("content", "first.doc_id").withColumnRenamed("doc_id", "src"), "content")
     links = stored(same.select("src", F.col("doc_id").alias("dst")), "copies")
     compare = F.pandas_udf(_similarities, "double")
-    near, groups, turn = None, None, 0
-    while True:
-        turn += 1
+    near, groups = None, None
+    for turn in (1, 2):
         pairs = _candidate_pairs(buckets, groups, turn)
         pairs = pairs.join(one, "a").join(two, "b")
         close = F.least("a_total", "b_total") >= threshold * F.greatest("a_total", "b_total") * (1 - 1e-6)
@@ -215,8 +221,6 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
             "similarity", compare("a_shingles", "a_weights", "b_shingles", "b_weights")
         )
         found = stored(scored.where(F.col("similarity") >= threshold).select("a", "b"), "near")
-        if turn > 1 and found.isEmpty():
-            break
         near = found if near is None else near.union(found)
         groups = stored(components(near.toDF("src", "dst")), "groups")
     members = links.join(groups.withColumnRenamed("node", "src"), "src", "left").select(

@@ -25,9 +25,9 @@ PREFIXES = (4, 5)  # bytes of a word that have embeddings of their own
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 6  # of each width
-TRAINING_ROWS = 8000  # labelled documents the model is fitted on, at most
+TRAINING_ROWS = 4000  # labelled documents the model is fitted on, at most
 CALIBRATION_SHARE = 5  # one in so many of them sets the thresholds instead
-EPOCHS = 6
+EPOCHS = 4
 BLOCK = 1 << 15  # words scored at a time
 LEAST_PRECISION = 0.95
 DEFAULT_THRESHOLD = 0.7
