@@ -86,26 +86,24 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     The one document at which a source's budget ends keeps its first words;
     its n_chars is counted anew.
     """
-    seed = options.get("seed", 7)
-    marked = docs.withColumn("mix_key", F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]))
+    text, source = F.col("row.text"), F.col("row.source")
+    key = F.xxhash64(F.lit(options.get("seed", 7)), "row.doc_id", text)
+    whole_rows = docs.select(F.struct("*").alias("row")).withColumn("mix_key", key)
     share = mixed(docs, **options).where("taken > 0")
-    share = share.groupBy(F.col("key").alias("mix_key"), F.col("source").alias("mix_source")).agg(
+    share = share.groupBy(F.col("key").alias("its_key"), F.col("source").alias("its_source")).agg(
         F.max("taken").alias("taken"), F.max("size").alias("size")
     )
-    same = (marked["mix_key"] == share["mix_key"]) & marked["source"].eqNullSafe(share["mix_source"])
-    rows = marked.join(share, same)
-    whole = F.floor(F.col("taken") / F.col("size"))
-    part = F.col("taken") - whole * F.col("size")
-    amounts = F.filter(F.concat(F.array_repeat("size", whole.cast("int")), F.array(part)), lambda n: n > 0)
+    rows = whole_rows.join(share, (F.col("mix_key") == F.col("its_key")) & source.eqNullSafe(F.col("its_source")))
+    times = F.floor(F.col("taken") / F.col("size"))
+    part = F.col("taken") - times * F.col("size")
+    amounts = F.filter(F.concat(F.array_repeat("size", times.cast("int")), F.array(part)), lambda n: n > 0)
     rows = rows.withColumn("amount", F.explode(amounts))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), 0)
-    text = F.when(F.col("amount") == F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, 1, F.col("amount").cast("int")), "")
-    )
-    cut = {"text": text}
+    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), 0)
+    start = F.array_join(F.slice(words, 1, F.col("amount").cast("int")), "")
+    cut = F.col("row").withField("text", start)
     if "n_chars" in docs.columns:
-        cut["n_chars"] = F.when(F.col("amount") == F.col("size"), F.col("n_chars")).otherwise(F.length(text))
-    return rows.withColumns(cut).select(*docs.columns)
+        cut = cut.withField("n_chars", F.length(start).cast(docs.schema["n_chars"].dataType))
+    return rows.select(F.when(F.col("amount") == F.col("size"), F.col("row")).otherwise(cut).alias("row")).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

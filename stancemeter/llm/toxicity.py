@@ -29,7 +29,6 @@ TRAINING_ROWS = 4000  # labelled documents the model is fitted on, at most
 CALIBRATION_SHARE = 5  # one in so many of them sets the thresholds instead
 EPOCHS = 4
 BLOCK = 1 << 15  # words scored at a time
-LEAST_PRECISION = 0.95
 DEFAULT_THRESHOLD = 0.7
 
 
@@ -133,7 +132,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> ToxicityM
 
 
 def calibrate(scores: np.ndarray, labels: np.ndarray, langs: list[str | None]) -> dict[str | None, float]:
-    """Per language the lowest threshold at which LEAST_PRECISION of the rejected texts are toxic.
+    """Per language the threshold that separates toxic texts from others best, by F1 score.
 
     Languages with fewer than ten toxic texts take the default.
     """
@@ -144,11 +143,11 @@ def calibrate(scores: np.ndarray, labels: np.ndarray, langs: list[str | None]) -
         hits = labels[own][order]
         if hits.sum() < 10:
             continue
-        good = np.flatnonzero(np.cumsum(hits) / np.arange(1, len(hits) + 1) >= LEAST_PRECISION)
-        if len(good):
-            # Halfway to the next lower score, so texts just below those seen are caught as well.
-            ranked = np.append(scores[own][order], 0.0)
-            found[lang] = float((ranked[good[-1]] + ranked[good[-1] + 1]) / 2)
+        f1 = 2 * np.cumsum(hits) / (np.arange(1, len(hits) + 1) + hits.sum())
+        last = int(f1.argmax())
+        # Halfway between the last text rejected and the first one kept.
+        ranked = np.append(scores[own][order], 0.0)
+        found[lang] = float((ranked[last] + ranked[last + 1]) / 2)
     return found
 
 
