@@ -38,10 +38,12 @@ def format_report_date(day: Column) -> Column:
 def label_number(label: Column) -> Column:
     """The stance label read as a whole number: trimmed, fraction dropped toward zero.
 
-    Anything that does not read as a number gives NULL.
+    Anything that is not written as a plain decimal number gives NULL; a cast
+    alone would also take type suffixes such as '1d'.
     """
     trimmed = F.regexp_replace(label, r"^\s+|\s+$", "")
-    return trimmed.try_cast("double").try_cast("int")
+    plain = F.when(trimmed.rlike(r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"), trimmed)
+    return plain.try_cast("double").try_cast("int")
 
 
 def positive_target(label: Column) -> Column:

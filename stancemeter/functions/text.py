@@ -37,13 +37,13 @@ URL_PATTERN = r"(?s)(?:https?://|www\.).*\.[a-z]*"
 
 # A token is one punctuation character, or a run of non-space characters that
 # neither starts nor ends with punctuation (inner punctuation is kept).  The
-# word is written as word-character runs joined by punctuation runs, which
-# matches the same text as "any run that starts and ends with a word
-# character" without backtracking over trailing punctuation.
+# word is written as word-character runs joined by punctuation runs.  The
+# quantifiers are possessive: without backtracking the matcher needs no stack,
+# so a comment may hold any number of inner punctuation marks.
 TOKEN_PATTERN = (
     rf"[{_PUNCT_CLASS}]"
-    rf"|[^{WHITESPACE_CLASS}{_PUNCT_CLASS}]+"
-    rf"(?:[{_PUNCT_CLASS}]+[^{WHITESPACE_CLASS}{_PUNCT_CLASS}]+)*"
+    rf"|[^{WHITESPACE_CLASS}{_PUNCT_CLASS}]++"
+    rf"(?:[{_PUNCT_CLASS}]++[^{WHITESPACE_CLASS}{_PUNCT_CLASS}]++)*+"
 )
 
 # Splits a space-joined token string at punctuation tokens.

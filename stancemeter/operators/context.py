@@ -41,19 +41,22 @@ def scored_comments(
     model: StanceModel,
     keep_retrieved_on: bool = False,
     carry: tuple[str, ...] = (),
+    hot: list[str] | None = None,
 ) -> DataFrame:
     """The scored comment table: context, UTC day, state tag, probabilities and flags.
 
     One row per comment row that has a post in ``submissions`` and passes
     the quote and sarcasm filter, repeated rows included.  ``carry`` names
-    further comment columns to keep, such as the community.
+    further comment columns to keep, such as the community.  ``hot`` names the posts
+    to salt where the caller knows them; else they are looked up in ``comments``.
     """
     kept = _CONTEXT + tuple(col for col in carry if col not in _CONTEXT)
     c = comments.select(*kept, "body").where(prepare.quote_or_sarcasm_free(F.col("body")))
     c = ngram_features(c, "body").drop("body")
     scored = score_comments(c, model, key=kept)
     posts = submissions.select(F.col("id").alias("submission_id"), F.col("score").alias("s_score"))
-    hot = [] if comments.isStreaming else prepare.hot_posts(comments)
+    if hot is None:
+        hot = prepare.hot_posts(comments)
     joined = prepare.join_posts(
         scored, posts, keys.strip_id_prefix(F.col("link_id")), "submission_id", hot, ("id", "retrieved_on")
     )

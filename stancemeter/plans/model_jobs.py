@@ -64,7 +64,11 @@ def train(
     the driver.
     """
     table = inputs.labelled_training_table(comments_df, labels_df).persist()
-    terms = _terms(feat.fit_vocabulary(table, min_df=min_df), min_df)
+    try:
+        terms = _terms(feat.fit_vocabulary(table, min_df=min_df), min_df)
+    except EmptyVocabularyError:
+        table.unpersist()
+        raise
     split = mdl.vectorize(mdl.split_train_test(table, seed=seed), terms)
     split = mdl.balance_training_rows(split, table.count()).persist()
 
@@ -226,6 +230,8 @@ def _train_halves(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED):
     terms = _terms(feat.fit_vocabulary(table), feat.MIN_DOC_FREQ)
     split = mdl.vectorize(mdl.split_train_test(table, seed=seed), terms)
     split = mdl.balance_training_rows(split, table.count()).persist()
+    split.count()
+    table.unpersist()
     return terms, split
 
 
@@ -237,6 +243,7 @@ def fit_classifier(spark: SparkSession, folder: str, reg_param: float = 1.0, max
         rows = split.where((F.col("target") == target) & (F.col("half") == "train"))
         fitted = mdl.fit_classifier(rows, reg_param, max_iter)
         tables.append(mdl.coefficient_table(spark, target, fitted, terms))
+    split.unpersist()
     return tables[0].unionByName(tables[1])
 
 
@@ -245,7 +252,7 @@ def evaluate_auc(spark: SparkSession, folder: str) -> DataFrame:
     model = inputs.stand_in(spark, folder)
     from stancemeter.operators.scoring import score_comments
 
-    table = inputs.training_table(spark, folder)
+    table = inputs.training_table(spark, folder).withColumn("body", F.sha2("body", 256))
     key = ("id", "body", "labeldjt", "positive", "negative")
     scored = score_comments(table.select(*key, "features"), model, key=key)
     per_target = scored.select(F.lit("positive").alias("target"), F.col("positive").alias("label"),
@@ -256,12 +263,24 @@ def evaluate_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validate(
-    spark: SparkSession, folder: str, grid: tuple[float, ...] = (1.0,), folds: int = 5, max_iter: int = 10
+    spark: SparkSession,
+    folder: str,
+    grid: tuple[float, ...] = (1.0,),
+    folds: int = 5,
+    max_iter: int = 10,
+    bundle_path: str | None = None,
 ) -> DataFrame:
-    """target, reg_param, mean_auc, chosen for each target over the grid (train halves)."""
-    _, split = _train_halves(spark, folder)
+    """target, reg_param, mean_auc, chosen for each target over the grid (train halves).
+
+    Each target is then fitted on its whole train half with the chosen value, and
+    the models are saved as a bundle at ``bundle_path``.
+    """
+    terms, split = _train_halves(spark, folder)
     halves = mdl.assign_folds(split.where(F.col("half") == "train"), folds, DEFAULT_SEED + 1).persist()
-    rows, _ = mdl.cross_validate_all(halves, grid, folds, max_iter, refit=False)
+    rows, fits = mdl.cross_validate_all(halves, grid, folds, max_iter)
+    mdl.save_models(mdl.stance_model_from_fits(spark, terms, fits), bundle_path or new_work_dir(spark, "searched"))
+    halves.unpersist()
+    split.unpersist()
     return spark.createDataFrame(rows, "target string, reg_param double, mean_auc double, chosen boolean")
 
 

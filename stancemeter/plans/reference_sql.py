@@ -11,7 +11,15 @@ differs (U+0130, capital I with dot) is mapped by hand first.
 
 from __future__ import annotations
 
-from stancemeter.functions.text import MARKUP_PATTERN, TOKEN_PATTERN, URL_PATTERN
+from stancemeter.functions.text import MARKUP_PATTERN, URL_PATTERN, WHITESPACE_CLASS
+
+# One punctuation character, or the longest run of other characters than white
+# space that neither starts nor ends with punctuation.
+TOKEN_PATTERN = (
+    rf"[?.,!:;]|[^{WHITESPACE_CLASS}?.,!:;](?:[^{WHITESPACE_CLASS}]*[^{WHITESPACE_CLASS}?.,!:;])?"
+)
+COMMENTS_ROUND_TRIP_SQL = "SELECT * FROM comments"
+LABELS_ROUND_TRIP_SQL = "SELECT Input_id, labeldem, labelgop, labeldjt FROM labeled_data"
 
 _PUNCT_LIST = "('?', '.', ',', '!', ':', ';')"
 

@@ -16,7 +16,7 @@ from stancemeter.operators.prepare import quote_or_sarcasm_free
 from stancemeter.operators.scoring import flag_sentiment as flag
 from stancemeter.operators.scoring import score_comments as score
 from stancemeter.operators.text import ngram_features
-from stancemeter.plans import inputs
+from stancemeter.plans import inputs, text_jobs
 
 
 def scored_comment_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,8 +109,11 @@ def all_reports(spark: SparkSession, folder: str) -> DataFrame:
 def latest_snapshot_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The five reports over each comment's most recent snapshot, so repeated crawls count once."""
     model = inputs.stand_in(spark, folder)
-    latest = prepare.latest_comment_snapshots(inputs.comments(spark, folder))
-    scored = context.scored_comments(latest, inputs.submissions(spark, folder), inputs.regions(spark, folder), model)
+    comments = inputs.comments(spark, folder)
+    scored = context.scored_comments(
+        prepare.latest_comment_snapshots(comments), inputs.submissions(spark, folder), inputs.regions(spark, folder),
+        model, hot=prepare.hot_posts(comments),
+    )
     return reports.all_reports(scored)
 
 
@@ -129,7 +132,7 @@ def sampled_state_report(
 ) -> DataFrame:
     """state, n, pos_prob, neg_prob estimated from a Bernoulli sample of comment rows."""
     model = inputs.stand_in(spark, folder)
-    sample = prepare.sample_comments(inputs.comments(spark, folder), fraction, seed)
+    sample = text_jobs.sample_comments(spark, folder, fraction, seed)
     scored = context.scored_comments(sample, inputs.submissions(spark, folder), inputs.regions(spark, folder), model)
     return (
         scored.where(F.col("state") != prepare.NOT_STATE)

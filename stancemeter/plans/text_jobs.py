@@ -14,6 +14,7 @@ from stancemeter.operators import features as feat
 from stancemeter.operators import prepare
 from stancemeter.operators import text as tx
 from stancemeter.plans import inputs
+from stancemeter.sources.files import read_placed
 
 
 def _bodies(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +99,9 @@ def latest_comment_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_comments(spark: SparkSession, folder: str, fraction: float = 0.002, seed: int = 17) -> DataFrame:
-    return prepare.sample_comments(inputs.comments(spark, folder), fraction, seed)
+    """A sample that depends on the seed and the stored rows alone, not on the cluster's size."""
+    placed = read_placed(spark, folder, "comments")
+    return prepare.sample_comments(placed, fraction, seed, key=("_file", "_row")).drop("_file", "_row")
 
 
 def join_labels(spark: SparkSession, folder: str) -> DataFrame:

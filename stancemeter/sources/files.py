@@ -46,6 +46,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_placed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` with each row's place in the files: ``_file`` and ``_row``.
+
+    The place tells repeated rows apart and doesn't depend on how the files are
+    split into tasks.
+    """
+    table = read_table(spark, folder, name)
+    return table.select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+
+
 def scan_json(
     spark: SparkSession,
     path: str,
@@ -65,12 +77,17 @@ def scan_json(
     return spark.read.schema(schema).json(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV file with a header row; every column is a string unless a schema is given.
 
-    Values are not trimmed or converted, and an empty field reads as NULL.
+    Values are not trimmed or converted, and an empty field reads as NULL.  A
+    quote inside a quoted field is doubled.  With ``multi_line`` quoted fields may
+    hold line breaks; each file is then read by one task.
     """
     reader = spark.read.option("header", "true").option("inferSchema", "false")
+    reader = reader.option("escape", '"').option("multiLine", str(multi_line).lower())
     reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if schema is not None:
         reader = reader.schema(schema)
@@ -116,6 +133,7 @@ def sink_report_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", "true")
+        .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
@@ -146,6 +164,7 @@ def scan_report_csv(
     df = (
         spark.read.option("header", "true")
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .schema(report_schema(report))
         .csv(path)
@@ -179,8 +198,16 @@ def quarantine_malformed_records(
             {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt},
         ),
     )
-    is_object = F.ltrim(F.col("raw_line")).startswith("{")
+    # The parser stops at the closing brace, so the line is read as the only entry
+    # of an array: text after the brace then doesn't fit.  The variant keeps the
+    # types that from_json would convert to text.
+    value = F.try_parse_json(F.concat(F.lit("["), F.col("raw_line"), F.lit("]")))
+    alone = value.isNotNull() & F.try_variant_get(value, "$[1]", "variant").isNull()
+    is_object = F.ltrim(F.col("raw_line")).startswith("{") & alone
     fits = F.col(f"rec.{corrupt}").isNull() & F.col("rec").isNotNull()
+    for name in (f.name for f in schema.fields if isinstance(f.dataType, T.StringType)):
+        kind = F.schema_of_variant(F.try_variant_get(value, f"$[0].{name}", "variant"))
+        fits = fits & (kind.isNull() | kind.isin("STRING", "VOID"))
     for name in required:
         fits = fits & F.col(f"rec.{name}").isNotNull()
     checked = parsed.withColumn("good", F.coalesce(is_object & fits, F.lit(False)))
@@ -211,8 +238,9 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    numbered = raw.join(splits.select("path", "block_start", "pid", "first_mid", "offset"),
-                        ["path", "block_start", "pid"])
+    # One row per file split: as many rows as this job has tasks.
+    splits = F.broadcast(splits.select("path", "block_start", "pid", "first_mid", "offset"))
+    numbered = raw.join(splits, ["path", "block_start", "pid"])
     return numbered.select(
         F.element_at(F.split("path", "/"), -1).alias("file"),
         (F.col("offset") + F.col("mid") - F.col("first_mid") + 1).alias("line_number"),

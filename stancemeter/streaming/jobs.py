@@ -1,9 +1,9 @@
 """Structured Streaming jobs: score comments as they arrive and keep reports current.
 
-* ``streaming_score_comments`` scores each arriving comment (a stateless
-  map joined with the static posts table) and appends the rows to a Parquet
-  table through Spark's file sink, whose commit log makes the output
-  exactly-once across stops and restarts.
+* ``streaming_score_comments`` scores each batch of arriving comments with the
+  batch scorer, so hot posts are salted and no Python runs per comment.  Batch
+  ``n`` is written to its own folder with overwrite: a replayed batch replaces
+  its own rows.
 * ``streaming_daily_sentiment`` and ``streaming_submission_sentiment`` read
   that table as a stream and keep per-key counts in Spark's state store; the
   checkpoint records both progress and state, so a restart neither loses nor
@@ -12,100 +12,19 @@
 * ``merge_scored_snapshots`` upserts scored snapshots into a table keyed by
   comment id, keeping the most recently crawled version.
 
-Keyed tables are stored as numbered versions with a commit log: batch ``n``
-reads the newest committed version below ``n``, merges, writes version ``n``
-with overwrite and then appends ``n`` to the log, so a replayed batch
-rewrites the same version and changes nothing else.
+A keyed table is kept as the changes of each batch.  Batch ``n`` writes only what
+it changed, with overwrite, and readers take the newest row of each key.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stancemeter import schemas
 from stancemeter.operators import context
-from stancemeter.operators.features import MAX_VOCABULARY
-from stancemeter.operators.scoring import StanceModel, flag_sentiment, sigmoid
-from stancemeter.operators.text import ngram_features
-from stancemeter.functions import keys
-from stancemeter.operators import prepare
-
-VERSION_PREFIX = "v="
-
-
-def _bag_scorer(spark: SparkSession, model: StanceModel):
-    """An Arrow-batched scorer of feature bags for weight-table models on a stream.
-
-    A stream cannot re-aggregate exploded terms without state, so each bag is
-    summed in place against a broadcast term -> weights dictionary; its size
-    is bounded by the vocabulary cap.
-    """
-    rows = model.weights.select("term", "w_positive", "w_negative").collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError("weight table exceeds the vocabulary cap")
-    table = spark.sparkContext.broadcast({r["term"]: (r["w_positive"], r["w_negative"]) for r in rows})
-
-    @F.pandas_udf("struct<s_pos: double, s_neg: double>")
-    def bag_sums(bags: pd.Series) -> pd.DataFrame:
-        weights = table.value
-        pos, neg = [], []
-        for bag in bags:
-            if bag is None:
-                pos.append(None)
-                neg.append(None)
-                continue
-            sp = sn = 0.0
-            for term in bag:
-                w = weights.get(term)
-                if w is not None:
-                    sp += w[0]
-                    sn += w[1]
-            pos.append(sp)
-            neg.append(sn)
-        return pd.DataFrame({"s_pos": pos, "s_neg": neg})
-
-    return bag_sums
-
-
-def score_stream(
-    stream: DataFrame, submissions: DataFrame, regions: DataFrame, model: StanceModel
-) -> DataFrame:
-    """Stateless scoring of a comment stream into scored-table rows plus retrieved_on."""
-    if model.fitted:
-        return context.scored_comments(stream, submissions, regions, model, keep_retrieved_on=True)
-    spark = stream.sparkSession
-    cols = ("id", "retrieved_on", "link_id", "created_utc", "score", "author_flair_text")
-    c = stream.select(*cols, "body").where(prepare.quote_or_sarcasm_free(F.col("body")))
-    c = ngram_features(c, "body").drop("body")
-    sums = _bag_scorer(spark, model)(F.col("features"))
-    scored = c.withColumn("_s", sums).select(
-        *cols,
-        sigmoid(F.col("_s.s_pos") + F.lit(model.intercepts["positive"])).alias("p_pos"),
-        sigmoid(F.col("_s.s_neg") + F.lit(model.intercepts["negative"])).alias("p_neg"),
-    )
-    posts = submissions.select(F.col("id").alias("submission_id"), F.col("score").alias("s_score"))
-    joined = scored.join(posts, keys.strip_id_prefix(F.col("link_id")) == posts["submission_id"], "inner")
-    tagged = prepare.tag_state(joined, regions)
-    flagged = flag_sentiment(tagged, model.thresholds["positive"], model.thresholds["negative"])
-    return flagged.select(
-        F.col("id").alias("comment_id"),
-        "submission_id",
-        F.col("created_utc").alias("created_time"),
-        keys.epoch_to_date(F.col("created_utc")).alias("date"),
-        F.col("score").alias("c_score"),
-        "s_score",
-        F.col("author_flair_text").alias("com_state"),
-        "state",
-        "p_pos",
-        "p_neg",
-        "pos_flag",
-        "neg_flag",
-        "retrieved_on",
-    )
+from stancemeter.operators.scoring import StanceModel
 
 
 def read_comment_stream(
@@ -132,16 +51,20 @@ def streaming_score_comments(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Score every file in ``source_dir`` not yet processed, append to ``table_path``, return the table."""
-    scored = score_stream(read_comment_stream(spark, source_dir, fmt, files_per_batch), submissions, regions, model)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored = context.scored_comments(batch, submissions, regions, model, keep_retrieved_on=True)
+        scored.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
     query = (
-        scored.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        read_comment_stream(spark, source_dir, fmt, files_per_batch)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
         .trigger(availableNow=True)
-        .start(table_path)
+        .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table_path)
+    return spark.read.parquet(table_path).drop("batch")
 
 
 # Files of the scored table taken per micro-batch by the downstream streams.
@@ -193,66 +116,17 @@ def streaming_daily_sentiment(
     return spark.read.parquet(out_path)
 
 
-def _versions(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/versions"
-
-
-def _commits(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/commits"
+def write_changes(table_path: str, batch_id: int, changes: DataFrame) -> None:
+    """Keep a batch's changed rows, one per key; a replayed batch replaces its own."""
+    changes.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
 
-def latest_version(spark: SparkSession, table_path: str, below: int | None = None) -> str | None:
-    """Path of the newest committed version of a keyed table (optionally below a batch id).
-
-    A version counts once its number is in the table's commit log, which is
-    appended only after the version's files are written.
-    """
-    try:
-        log = spark.read.parquet(_commits(table_path))
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    if below is not None:
-        log = log.where(F.col("version") < below)
-    newest = log.agg(F.max("version").alias("v")).first()["v"]
-    return None if newest is None else f"{_versions(table_path)}/{VERSION_PREFIX}{newest}"
-
-
-def upsert_version(
-    spark: SparkSession,
-    table_path: str,
-    batch_id: int,
-    changes: DataFrame,
-    key: str,
-    newer: str | None = None,
-) -> None:
-    """Write version ``batch_id`` of a keyed table: the previous version with ``changes`` merged in.
-
-    A change replaces the stored row of its key; with ``newer`` it does so
-    only when its ``newer`` value is greater.  The version is written with
-    overwrite and then recorded in the commit log, so a replayed batch
-    rewrites the same version from the same predecessor.
-    """
-    previous = latest_version(spark, table_path, below=batch_id)
-    merged = changes
-    if previous is not None:
-        old = spark.read.parquet(previous)
-        if newer is None:
-            merged = old.join(changes.select(key), key, "left_anti").unionByName(changes)
-        else:
-            both = old.unionByName(changes)
-            merged = both.groupBy(key).agg(F.max_by(F.struct(*both.columns), F.col(newer)).alias("_r")).select("_r.*")
-    merged.write.mode("overwrite").parquet(f"{_versions(table_path)}/{VERSION_PREFIX}{batch_id}")
-    spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(_commits(table_path))
-
-
-def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest version of a keyed table."""
-    path = latest_version(spark, table_path)
-    if path is None:
-        raise FileNotFoundError(f"no committed version under {table_path}")
-    return spark.read.parquet(path)
+def read_keyed_table(spark: SparkSession, table_path: str, key: str, newer: str | None = None) -> DataFrame:
+    """The current row of each key: the one greatest in ``newer``, or the one written last."""
+    changes = spark.read.parquet(table_path)
+    columns = [c for c in changes.columns if c != "batch"]
+    order = F.struct(*([newer] if newer else []), "batch")
+    return changes.groupBy(key).agg(F.max_by(F.struct(*columns), order).alias("_row")).select("_row.*")
 
 
 def streaming_submission_sentiment(
@@ -262,7 +136,7 @@ def streaming_submission_sentiment(
     counts = _counts(_scored_table_stream(spark, scored_table), "submission_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, out_path, batch_id, _shares(batch, "submission_id"), "submission_id")
+        write_changes(out_path, batch_id, _shares(batch, "submission_id"))
 
     query = (
         counts.writeStream.outputMode("update")
@@ -272,7 +146,7 @@ def streaming_submission_sentiment(
         .start()
     )
     query.awaitTermination()
-    return read_keyed_table(spark, out_path)
+    return read_keyed_table(spark, out_path, "submission_id")
 
 
 def merge_scored_snapshots(
@@ -286,7 +160,7 @@ def merge_scored_snapshots(
         latest = batch.groupBy("comment_id").agg(
             F.max_by(F.struct(*cols), F.col("retrieved_on")).alias("_r")
         ).select("_r.*")
-        upsert_version(spark, out_path, batch_id, latest, "comment_id", newer="retrieved_on")
+        write_changes(out_path, batch_id, latest)
 
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -295,4 +169,4 @@ def merge_scored_snapshots(
         .start()
     )
     query.awaitTermination()
-    return read_keyed_table(spark, out_path)
+    return read_keyed_table(spark, out_path, "comment_id", newer="retrieved_on")

@@ -1,13 +1,9 @@
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("comments", "submissions", "labeled_data", "state_regions")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,26 +36,3 @@ def sf01(data_root):
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="stancemeter-case-")
-
-
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
-def norm(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
-    if isinstance(value, (list, tuple)):
-        return tuple(norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(norm(v) for v in value)
-    if value.__class__.__name__ == "Decimal":
-        return round(float(value), 9)
-    return value
-
-
-def as_multiset(rows):
-    return sorted((norm(tuple(r)) for r in rows), key=repr)

@@ -119,3 +119,21 @@ def test_report_csv_round_trip(spark, tmp_dir):
     back = files.scan_report_csv(spark, f"{tmp_dir}/day", "day")
     assert sorted(back.collect(), key=repr) == sorted(day.collect(), key=repr)
     assert files.scan_report_csv(spark, f"{tmp_dir}/day", "day", ["date", "pos_prob"]).columns == ["date", "pos_prob"]
+
+
+def test_quotes_and_line_breaks_inside_csv_fields(spark, tmp_dir):
+    with open(f"{tmp_dir}/a.csv", "w") as f:
+        f.write('id,note\n1,"say ""hi"", ok"\n2,"two\nlines"\n')
+    rows = [tuple(r) for r in files.scan_csv(spark, f"{tmp_dir}/a.csv", multi_line=True).collect()]
+    assert rows == [("1", 'say "hi", ok'), ("2", "two\nlines")]
+
+
+def test_wrong_json_types_and_trailing_text_are_quarantined(spark, tmp_dir):
+    good = '{"id":"a","link_id":"t3_b","body":"x","created_utc":1,"score":2,"retrieved_on":3}'
+    bad = [good.replace('"x"', '{"x":1}'), good.replace('"a"', "7"), good + " more"]
+    # Lines damaged on purpose for this test.
+    with open(f"{tmp_dir}/c.json", "w") as f:
+        f.write("\n".join([good, *bad]))
+    kept, out = files.quarantine_malformed_records(spark, f"{tmp_dir}/c.json", f"{tmp_dir}/out", required=("id",))
+    assert [r.id for r in kept.collect()] == ["a"]
+    assert sorted(r.line_number for r in out.collect()) == [2, 3, 4]

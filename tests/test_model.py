@@ -188,3 +188,12 @@ def test_trained_bundle_loads_fitted_models(spark, tmp_dir):
     assert before == after
     mdl.save_models(_toy_model(spark), path)
     assert mdl.load_models(spark, path).fitted is None
+
+
+def test_changed_model_saves_to_the_path_it_came_from(spark, tmp_dir):
+    path = f"{tmp_dir}/bundle"
+    mdl.save_models(_toy_model(spark), path)
+    loaded = mdl.load_models(spark, path)
+    loaded.thresholds["positive"] = 0.4
+    mdl.save_models(loaded, path)
+    assert mdl.load_models(spark, path).thresholds["positive"] == 0.4

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import as_multiset, duck_views
+from table_helpers import as_multiset, duck_views
 from stancemeter.plans import io_jobs, model_jobs, report_jobs, text_jobs
 from stancemeter.plans import reference_sql as sql
 

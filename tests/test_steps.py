@@ -5,6 +5,9 @@ import math
 
 import pytest
 
+from pyspark.sql import functions as F
+from stancemeter.functions import text as tx
+from stancemeter.sources import files
 from stancemeter.operators import features as feat
 from stancemeter.operators import prepare, reports
 from stancemeter.operators.scoring import StanceModel, flag_sentiment, score_comments
@@ -211,3 +214,32 @@ def test_report_dates_parse_and_format(spark):
     assert got == [dt.date(2018, 12, 5), dt.date(2019, 1, 2), None, None, None, None]
     day = spark.createDataFrame([(dt.date(2018, 12, 5),)], "d date")
     assert day.select(keys.format_report_date(F.col("d")).alias("t")).first().t == "12/5/18"
+
+
+def test_many_inner_punctuation_marks_are_one_token(spark):
+    body = ",".join(["a"] * 50_000)
+    df = spark.createDataFrame([(body,)], "body string")
+    tokens = df.select(tx.tokenize(F.col("body")).alias("t")).first().t
+    assert tokens == [body]
+
+
+def test_plain_numbers_only_count_as_labels(spark):
+    df = spark.createDataFrame([("1",), (" -1",), ("1.0",), ("1d",), ("-1f",), ("?",), (None,)], "labeldjt string")
+    rows = [(r.positive, r.negative) for r in prepare.binarize_labels(df).collect()]
+    assert rows == [(1, 0), (0, 1), (1, 0), (0, 0), (0, 0), (0, 0), (0, 0)]
+
+
+def test_sample_depends_on_the_seed_and_the_files_alone(spark, tmp_dir):
+    # One value repeated: copies must be drawn apart.
+    spark.range(4000).selectExpr("'x' AS id", "id AS n").repartition(3).write.parquet(f"{tmp_dir}/comments.parquet")
+
+    def drawn():
+        placed = files.read_placed(spark, tmp_dir, "comments")
+        return sorted(r.n for r in prepare.sample_comments(placed, 0.1, 5, key=("_file", "_row")).collect())
+
+    first = drawn()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert drawn() == first and 250 < len(first) < 550
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -48,8 +48,7 @@ def test_scoring_stream_survives_restart(spark, tmp_dir):
     jobs.streaming_score_comments(spark, src, subs, regions, model, table, ckpt)
     _drop_file(src, "c.json", _rows(40, 25))
     jobs.streaming_score_comments(spark, src, subs, regions, model, table, ckpt)
-    jobs.streaming_score_comments(spark, src, subs, regions, model, table, ckpt)
-    streamed = spark.read.parquet(table).drop("retrieved_on")
+    streamed = jobs.streaming_score_comments(spark, src, subs, regions, model, table, ckpt).drop("retrieved_on")
 
     every = spark.read.schema(
         "id string, link_id string, parent_id string, author string, community string, body string, "
