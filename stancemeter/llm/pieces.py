@@ -31,7 +31,7 @@ from stancemeter.llm.tables import documents, stored
 MARK = "▁"  # stands for the space before a word
 CHUNK = 64  # characters; longer words are encoded in parts
 COMMON_WORDS = 1 << 17  # words whose ids every task gets
-BLOCK_CHARS = 16 << 20  # text put together in one task, about
+BLOCK_CHARS = 4 << 20  # text put together in one task, about
 LATTICE_WORDS = 40_000  # words whose edges one task groups, about, so that they fit its memory
 UNKNOWN_PENALTY = 10.0
 
@@ -145,9 +145,10 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def assemble(rows: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
         ids = {w: np.array(i, "<i4").tobytes() for w, i in zip(rare["word"], rare["ids"])}
-        ids = shared.value | ids
+        common_ids = shared.value
         found = [
-            b"".join([ids[w] for w in text.replace(MARK, " ").split(" ")]) if text else b"" for text in rows["text"]
+            b"".join([common_ids.get(w) or ids[w] for w in text.replace(MARK, " ").split(" ")]) if text else b""
+            for text in rows["text"]
         ]
         return pd.DataFrame({"doc_id": rows["doc_id"], "ids": [np.frombuffer(x, "<i4") for x in found]})
 
