@@ -26,10 +26,9 @@ def _words(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (its number from 0) and words of every line."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).select(
-        "doc_id", "line", _words(F.col("content")).alias("words")
-    )
+    """place (doc_id and number from 0) and content of every line."""
+    found = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    return found.select(F.struct("doc_id", "line").alias("place"), "content")
 
 
 def _halves(words: Column) -> Column:
@@ -103,10 +102,9 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     doc_id are one document, whose equal lines at one place stay or go together.
     Other columns are not read.
     """
-    place = F.struct("doc_id", "line")
     halves = F.when(F.size("words") >= least_words - 1, _halves(F.col("words")))
-    lines = _lines(docs).select(
-        place.alias("place"),
+    lines = _lines(docs).select("place", _words(F.col("content")).alias("words")).select(
+        "place",
         F.size("words").alias("n"),
         F.xxhash64("words").alias("hash"),
         F.xxhash64(F.lit("check"), "words").alias("check"),
@@ -123,8 +121,9 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     keys = firsts.select("place", F.explode("halves").alias("half"))
     shared = keys.groupBy("half").count().where("count > 1").select("half")
     paired = keys.join(shared, "half", "left_semi").select("place").distinct()
-    texts = _lines(docs).select(place.alias("place"), "words").dropDuplicates(["place"])
-    texts = stored(texts.join(paired, "place", "left_semi"), "paired-lines")
+    # Lines are cut into words after the shuffle, since an array of words takes several times the room.
+    texts = _lines(docs).join(paired, "place", "left_semi").dropDuplicates(["place"])
+    texts = stored(texts.select("place", _words(F.col("content")).alias("words")), "paired-lines")
 
     variants = _variants(texts)
     earliest = variants.groupBy("key").agg(

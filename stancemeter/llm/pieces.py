@@ -31,7 +31,7 @@ from stancemeter.llm.tables import documents, stored
 MARK = "▁"  # stands for the space before a word
 CHUNK = 64  # characters; longer words are encoded in parts
 COMMON_WORDS = 1 << 17  # words whose ids every task gets
-BLOCK_CHARS = 4 << 20  # text put together in one task, about
+BLOCK_CHARS = 8 << 20  # text put together in one task, about
 LATTICE_WORDS = 40_000  # words whose edges one task groups, about, so that they fit its memory
 UNKNOWN_PENALTY = 10.0
 
