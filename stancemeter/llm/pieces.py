@@ -3,7 +3,8 @@
 Each distinct word is encoded once.  Its substrings up to the longest piece are
 looked up in the piece table by a join; the matches are the edges of the word's
 lattice, and a fold over them keeps the best path to each position (Viterbi).
-Characters without a piece become their UTF-8 bytes.
+Characters without a piece become their UTF-8 bytes.  A word is a run of letters or
+a run of other characters, with the space before it, since pieces don't mix the two.
 
 Documents are put together in blocks: a block gets the ids of its own words by a
 join, and the most common words by a broadcast.
@@ -17,6 +18,7 @@ decode to the same text.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
@@ -35,6 +37,11 @@ BLOCK_CHARS = 8 << 20  # text put together in one task, about
 LATTICE_WORDS = 40_000  # words whose edges one task groups, about, so that they fit its memory
 UNKNOWN_PENALTY = 10.0
 
+# Digits, signs and punctuation, but no space; ranges that Java and Python read alike.
+_SIGNS = r"\x00-\x1F\x21-\x40\x5B-\x60\x7B-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\u2000-\u206F"
+_WORD = rf" ?[^ {_SIGNS}]+| ?[{_SIGNS}]+| "
+_SPACED = r" ?[^ ]+| "  # for models with pieces that mix letters and signs
+
 
 @dataclass
 class PieceModel:
@@ -43,6 +50,7 @@ class PieceModel:
     pieces: list[tuple[str, int, float]]
     byte_ids: list[int]
     texts: list[bytes]  # what each id decodes to
+    word: str  # pattern of the words that no piece reaches across
 
 
 def read_model(path: str) -> PieceModel:
@@ -61,12 +69,14 @@ def read_model(path: str) -> PieceModel:
     texts = [b"" if s else n.replace(MARK, " ").encode() for n, s in zip(names, special)]
     for value, i in enumerate(byte_ids):
         texts[i] = bytes([value])
-    return PieceModel(pieces, byte_ids, texts)
+    whole = all(re.fullmatch(_WORD, name.replace(MARK, " ")) for name, _, _ in pieces)
+    return PieceModel(pieces, byte_ids, texts, _WORD if whole else _SPACED)
 
 
-def _words(text: Column) -> Column:
-    """What stands between spaces, without them; a text starts as if after a space."""
-    return F.split(F.translate(text, MARK, " "), " ")
+def _words(text: Column, model: PieceModel) -> Column:
+    """The words of a text, which starts as if after a space; an empty text has none."""
+    spaced = F.when(text != "", F.concat(F.lit(" "), F.translate(text, MARK, " ")))
+    return F.regexp_extract_all(spaced, F.lit(model.word), F.lit(0))
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -75,7 +85,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     table = spark.createDataFrame(model.pieces, "piece string, id int, score double")
     longest = max(len(p) for p, _, _ in model.pieces)
     unknown = min(s for _, _, s in model.pieces) - UNKNOWN_PENALTY
-    marked = F.concat(F.lit(MARK), "word")
+    marked = F.translate("word", " ", MARK)
     parts = F.transform(
         F.sequence(F.lit(0), F.floor((F.length(marked) - 1) / CHUNK).cast("int")),
         lambda i: F.substring(marked, i * CHUNK + 1, F.lit(CHUNK)),
@@ -127,12 +137,12 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     Missing and empty texts have no ids.  Repeated rows are each encoded, ids
     may be missing, and other columns are not read.
     """
-    spark = docs.sparkSession
+    spark, pattern = docs.sparkSession, model.word
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    counts = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").count()
+    counts = texts.select(F.explode(_words(F.col("text"), model)).alias("word")).groupBy("word").count()
     counts = stored(counts, "words")
     spread = counts.select("word").repartition(counts.count() // LATTICE_WORDS + 1, "word")
     words = stored(encode_words(spread, model), "encoded-words")
@@ -140,14 +150,14 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     common = stored(common.select("word"), "common-words")
     known = words.join(F.broadcast(common), "word").toPandas()
     shared = spark.sparkContext.broadcast({w: np.array(i, "<i4").tobytes() for w, i in zip(known["word"], known["ids"])})
-    own = texts.select(F.col("block").alias("its_block"), F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    own = texts.select(F.col("block").alias("its_block"), F.explode(F.array_distinct(_words(F.col("text"), model))).alias("word"))
     own = own.join(F.broadcast(common), "word", "left_anti").distinct().join(words, "word")
 
     def assemble(rows: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
         ids = {w: np.array(i, "<i4").tobytes() for w, i in zip(rare["word"], rare["ids"])}
-        common_ids = shared.value
+        common_ids, cut = shared.value, re.compile(pattern).findall
         found = [
-            b"".join([common_ids.get(w) or ids[w] for w in text.replace(MARK, " ").split(" ")]) if text else b""
+            b"".join([common_ids.get(w) or ids[w] for w in cut(" " + text.replace(MARK, " "))]) if text else b""
             for text in rows["text"]
         ]
         return pd.DataFrame({"doc_id": rows["doc_id"], "ids": [np.frombuffer(x, "<i4") for x in found]})
