@@ -80,7 +80,7 @@ def _words(text: Column, model: PieceModel) -> Column:
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """word, ids for a table of distinct words."""
+    """word, ids for a table of distinct words, each with the space before it if it has one."""
     spark = words.sparkSession
     table = spark.createDataFrame(model.pieces, "piece string, id int, score double")
     longest = max(len(p) for p, _, _ in model.pieces)

@@ -112,7 +112,7 @@ def test_pieces_round_trip_and_are_the_likeliest(spark, tokenizer_dir):
     assert {r.doc_id: r.text for r in decoded} == {i: t or "" for i, t in enumerate(ODD_TEXTS)}
     score, number = {p: s for p, _, s in model.pieces}, {i: s for _, i, s in model.pieces}
     for word in ("representation", "thatched", "unlikely", "a"):
-        (row,) = pieces.encode_words(spark.createDataFrame([(word,)], "word string"), model).collect()
+        (row,) = pieces.encode_words(spark.createDataFrame([(" " + word,)], "word string"), model).collect()
         text, best = pieces.MARK + word, [0.0]
         for stop in range(1, len(text) + 1):
             best.append(max(best[k] + score.get(text[k:stop], -1e9) for k in range(stop)))
