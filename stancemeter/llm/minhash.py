@@ -9,9 +9,10 @@ Improved consistent weighted sampling draws shingles so that two texts draw the
 same one with a probability equal to their similarity.  Texts that agree on all
 draws of a band share a bucket.  In each bucket a few documents are compared
 exactly with the others: first the one that meets most documents, then a few from
-the groups that are still apart.  Buckets of up to PIVOTS such groups are compared in
-full.  In a larger one a document can stay apart whose only partners are uncommon
-members of a large group.
+the groups that are still apart.  This joins nearly all that belongs together.
+What is still apart then is compared in full: every document outside its bucket's
+largest group with all members of other groups, but for pairs whose draws differ
+too often for similar texts.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stancemeter.llm.components import components
@@ -35,6 +36,8 @@ BANDS = 10
 BAND_DRAWS = 3  # a pair at similarity 0.8 shares a bucket with probability 0.9992
 COMMON_WORDS = 1 << 16  # the most common words, whose counts are kept; all others weigh like the last of them
 PIVOTS = 8
+MOST_DIFFERENT = 14  # of the 30 draws; a pair at similarity 0.8 differs in more with probability 0.0001
+SKETCH_DRAWS = 15  # draws kept in one number, four bits each
 BLOCK = 1 << 17  # draws computed at a time
 
 _SEEDS = mix(np.arange(1, BANDS * BAND_DRAWS + 1, dtype=np.uint64))
@@ -124,6 +127,20 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def sketch(samples: np.ndarray) -> np.ndarray:
+    """Four bits of each draw, packed into numbers of SKETCH_DRAWS draws."""
+    bits = (samples & np.uint64(15)).reshape(-1, SKETCH_DRAWS) << np.arange(0, 4 * SKETCH_DRAWS, 4, dtype=np.uint64)
+    return np.bitwise_or.reduce(bits, axis=1).view(np.int64)
+
+
+def _different_draws(a: Column, b: Column) -> Column:
+    """In how many draws two packed numbers differ."""
+    x = a.bitwiseXOR(b)
+    for shift in (1, 2):
+        x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
+    return F.bit_count(x.bitwiseAND(F.lit(sum(1 << 4 * i for i in range(SKETCH_DRAWS)))))
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two (shingles, weights)."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -139,10 +156,11 @@ def _signatures(docs: DataFrame, rarity) -> DataFrame:
                 words = word_hashes(text)[:, 0]
                 if len(words):
                     content = hashlib.blake2b(words.tobytes(), digest_size=16).digest()
-                    found.append((doc_id, content, band_keys(draws(*shingle_weights(words, rarity.value)))))
-            yield pd.DataFrame(found, columns=["doc_id", "content", "bands"])
+                    samples = draws(*shingle_weights(words, rarity.value))
+                    found.append((doc_id, content, band_keys(samples), *sketch(samples).tolist()))
+            yield pd.DataFrame(found, columns=["doc_id", "content", "bands", "draws_1", "draws_2"])
 
-    return docs.mapInPandas(sign, "doc_id long, content binary, bands array<bigint>")
+    return docs.mapInPandas(sign, "doc_id long, content binary, bands array<bigint>, draws_1 long, draws_2 long")
 
 
 def _shingle_sets(docs: DataFrame, rarity) -> DataFrame:
@@ -168,13 +186,45 @@ def _similarities(a: pd.Series, a_weights: pd.Series, b: pd.Series, b_weights: p
     ], dtype="float64")
 
 
+def _placed(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Add to each document the group that it has joined so far."""
+    if groups is None:
+        return buckets.withColumn("component", F.col("doc_id"))
+    placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return placed.withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _remaining_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of a bucket that are still in different groups and whose draws are alike.
+
+    One of the two is always outside the bucket's largest group, so that a large
+    group costs as many comparisons as there are documents apart from it.
+    """
+    placed = _placed(buckets, groups)
+    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    split = sizes.groupBy("bucket").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("groups")
+    )
+    members = stored(placed.join(split.where("groups > 1"), "bucket"), "apart")
+    outside = members.where("component <> largest").select(
+        "bucket", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "draws_1", "draws_2")]
+    )
+    different = sum(_different_draws(F.col(c), F.col(f"other_{c}")) for c in ("draws_1", "draws_2"))
+    met = members.withColumnRenamed("bucket", "its_bucket").join(
+        outside,
+        (F.col("its_bucket") == F.col("bucket"))
+        & (F.col("component") != F.col("other_component"))
+        & ((F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("other_doc_id")))
+        & (different <= MOST_DIFFERENT),
+    )
+    return met.select(
+        F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")
+    ).distinct()
+
+
 def _candidate_pairs(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
     """In each bucket pair a few documents, of different groups, with all documents of other groups."""
-    if groups is None:
-        placed = buckets.withColumn("component", F.col("doc_id"))
-    else:
-        placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    placed = _placed(buckets, groups)
     # The first pivot is the member that meets most others: the text that its group was copied from, as a rule.
     first = -F.col("met") if groups is None else F.xxhash64(F.lit(turn), "doc_id")
     order = F.struct(first.alias("h"), F.col("doc_id").alias("pivot"))
@@ -198,12 +248,13 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(texts))
     signed = stored(_signatures(texts, rarity), "signatures")
-    classes = signed.groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    classes = signed.groupBy("content").agg(F.min(F.struct("doc_id", "bands", "draws_1", "draws_2")).alias("first"))
     keys = classes.select("first.doc_id", F.explode("first.bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(keys.join(shared, "bucket"), "members")
     met = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
-    buckets = stored(members.join(met, "doc_id").select("doc_id", "bucket", "met"), "buckets")
+    sketches = classes.select("first.doc_id", "first.draws_1", "first.draws_2")
+    buckets = stored(members.join(met.join(sketches, "doc_id"), "doc_id").drop("size"), "buckets")
     sets = stored(
         _shingle_sets(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), rarity), "shingles"
     )
@@ -213,8 +264,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     links = stored(same.select("src", F.col("doc_id").alias("dst")), "copies")
     compare = F.pandas_udf(_similarities, "double")
     near, groups = None, None
-    for turn in (1, 2):
-        pairs = _candidate_pairs(buckets, groups, turn)
+    for turn in (1, 2, 3):
+        pairs = _candidate_pairs(buckets, groups, turn) if turn < 3 else _remaining_pairs(buckets, groups)
         pairs = pairs.join(one, "a").join(two, "b")
         close = F.least("a_total", "b_total") >= threshold * F.greatest("a_total", "b_total") * (1 - 1e-6)
         scored = pairs.where(close).withColumn(
