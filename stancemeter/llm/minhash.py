@@ -11,8 +11,7 @@ draws of a band share a bucket.  In each bucket a few documents are compared
 exactly with the others: first the one that meets most documents, then a few from
 the groups that are still apart.  This joins nearly all that belongs together.
 What is still apart then is compared in full: every document outside its bucket's
-largest group with all members of other groups, but for pairs whose draws differ
-too often for similar texts.
+largest group with all members of other groups, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stancemeter.llm.components import components
@@ -36,8 +35,7 @@ BANDS = 10
 BAND_DRAWS = 3  # a pair at similarity 0.8 shares a bucket with probability 0.9992
 COMMON_WORDS = 1 << 16  # the most common words, whose counts are kept; all others weigh like the last of them
 PIVOTS = 8
-MOST_DIFFERENT = 14  # of the 30 draws; a pair at similarity 0.8 differs in more with probability 0.0001
-SKETCH_DRAWS = 15  # draws kept in one number, four bits each
+BLOCK_BYTES = 8 << 20  # shingles compared with as many others in one task
 BLOCK = 1 << 17  # draws computed at a time
 
 _SEEDS = mix(np.arange(1, BANDS * BAND_DRAWS + 1, dtype=np.uint64))
@@ -127,20 +125,6 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def sketch(samples: np.ndarray) -> np.ndarray:
-    """Four bits of each draw, packed into numbers of SKETCH_DRAWS draws."""
-    bits = (samples & np.uint64(15)).reshape(-1, SKETCH_DRAWS) << np.arange(0, 4 * SKETCH_DRAWS, 4, dtype=np.uint64)
-    return np.bitwise_or.reduce(bits, axis=1).view(np.int64)
-
-
-def _different_draws(a: Column, b: Column) -> Column:
-    """In how many draws two packed numbers differ."""
-    x = a.bitwiseXOR(b)
-    for shift in (1, 2):
-        x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-    return F.bit_count(x.bitwiseAND(F.lit(sum(1 << 4 * i for i in range(SKETCH_DRAWS)))))
-
-
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two (shingles, weights)."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -156,11 +140,10 @@ def _signatures(docs: DataFrame, rarity) -> DataFrame:
                 words = word_hashes(text)[:, 0]
                 if len(words):
                     content = hashlib.blake2b(words.tobytes(), digest_size=16).digest()
-                    samples = draws(*shingle_weights(words, rarity.value))
-                    found.append((doc_id, content, band_keys(samples), *sketch(samples).tolist()))
-            yield pd.DataFrame(found, columns=["doc_id", "content", "bands", "draws_1", "draws_2"])
+                    found.append((doc_id, content, band_keys(draws(*shingle_weights(words, rarity.value)))))
+            yield pd.DataFrame(found, columns=["doc_id", "content", "bands"])
 
-    return docs.mapInPandas(sign, "doc_id long, content binary, bands array<bigint>, draws_1 long, draws_2 long")
+    return docs.mapInPandas(sign, "doc_id long, content binary, bands array<bigint>")
 
 
 def _shingle_sets(docs: DataFrame, rarity) -> DataFrame:
@@ -194,32 +177,76 @@ def _placed(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
     return placed.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _remaining_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of a bucket that are still in different groups and whose draws are alike.
-
-    One of the two is always outside the bucket's largest group, so that a large
-    group costs as many comparisons as there are documents apart from it.
+def _compare_apart(threshold: float):
+    """One block of a bucket's members with one of its outsiders: links from outsiders to other groups."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        members, outsiders = rows[~rows["outsider"]], rows[rows["outsider"]]
+        found = []
+        if len(members) and len(outsiders):
+            shingles = np.frombuffer(b"".join(members["shingles"]), np.uint64)
+            order = np.argsort(shingles, kind="stable")
+            shingles = shingles[order]
+            weights = np.frombuffer(b"".join(members["weights"]), np.float32)[order]
+            owners = np.repeat(np.arange(len(members)), members["shingles"].str.len() // 8)[order]
+            groups, totals = members["component"].to_numpy(), members["total"].to_numpy()
+            for one in outsiders.itertuples():
+                own = np.frombuffer(one.shingles, np.uint64)
+                start = np.searchsorted(shingles, own)
+                count = np.searchsorted(shingles, own, "right") - start
+                at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                least = np.minimum(weights[at], np.repeat(np.frombuffer(one.weights, np.float32), count))
+                common = np.bincount(owners[at], least, len(members))
+                near = (common >= threshold * (totals + one.total - common)) & (groups != one.component)
+                found += [(one.doc_id, group) for group in np.unique(groups[near])]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return compare
+
+
+def _remaining_links(
+    buckets: DataFrame, before: DataFrame, groups: DataFrame, sets: DataFrame, threshold: float
+) -> DataFrame:
+    """Links (a, b) from documents to the groups that they still belong to.
+
+    ``before`` has the groups from which the last pivots came.  A bucket that had
+    no more groups than pivots, and one group of several documents at most, has
+    been compared in full.  In others one document of a pair is always outside
+    the bucket's largest group, so a large group costs as many comparisons as
+    there are documents apart from it.
     """
-    placed = _placed(buckets, groups)
-    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    split = sizes.groupBy("bucket").agg(
+
+    def sizes(placed: DataFrame) -> DataFrame:
+        return placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+
+    tried = sizes(_placed(buckets, before)).groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("groups"), F.count_if(F.col("n") > 1).alias("several")
+    )
+    rest = buckets.join(tried.where((F.col("groups") > PIVOTS) | (F.col("several") > 1)).select("bucket"), "bucket")
+    placed = stored(_placed(rest, groups), "placed")
+    split = sizes(placed).groupBy("bucket").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("groups")
     )
-    members = stored(placed.join(split.where("groups > 1"), "bucket"), "apart")
-    outside = members.where("component <> largest").select(
-        "bucket", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "draws_1", "draws_2")]
+    apart = placed.join(split.where("groups > 1"), "bucket").join(sets, "doc_id")
+    apart = apart.withColumn("outsider", F.col("component") != F.col("largest")).select(
+        "bucket", "doc_id", "component", "outsider", "total", "shingles", "weights"
     )
-    different = sum(_different_draws(F.col(c), F.col(f"other_{c}")) for c in ("draws_1", "draws_2"))
-    met = members.withColumnRenamed("bucket", "its_bucket").join(
-        outside,
-        (F.col("its_bucket") == F.col("bucket"))
-        & (F.col("component") != F.col("other_component"))
-        & ((F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("other_doc_id")))
-        & (different <= MOST_DIFFERENT),
+    apart = stored(apart, "apart")
+    room = F.octet_length("shingles") / BLOCK_BYTES
+    blocks = apart.groupBy("bucket").agg(
+        F.ceil(F.sum(room)).alias("blocks"), F.ceil(F.sum(F.when(F.col("outsider"), room))).alias("outer_blocks")
+    )
+    rows, place = apart.join(blocks, "bucket"), F.xxhash64("doc_id")
+
+    def each(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    members = rows.withColumn("outsider", F.lit(False)).withColumn("block", F.pmod(place, "blocks"))
+    outsiders = rows.where("outsider").withColumn("block", each("blocks"))
+    both = members.withColumn("outer", each("outer_blocks")).unionByName(
+        outsiders.withColumn("outer", F.pmod(place, "outer_blocks"))
     )
-    return met.select(
-        F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")
-    ).distinct()
+    return both.groupBy("bucket", "block", "outer").applyInPandas(_compare_apart(threshold), "a long, b long").distinct()
 
 
 def _candidate_pairs(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
@@ -248,13 +275,12 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(texts))
     signed = stored(_signatures(texts, rarity), "signatures")
-    classes = signed.groupBy("content").agg(F.min(F.struct("doc_id", "bands", "draws_1", "draws_2")).alias("first"))
+    classes = signed.groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     keys = classes.select("first.doc_id", F.explode("first.bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(keys.join(shared, "bucket"), "members")
     met = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
-    sketches = classes.select("first.doc_id", "first.draws_1", "first.draws_2")
-    buckets = stored(members.join(met.join(sketches, "doc_id"), "doc_id").drop("size"), "buckets")
+    buckets = stored(members.join(met, "doc_id").select("doc_id", "bucket", "met"), "buckets")
     sets = stored(
         _shingle_sets(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), rarity), "shingles"
     )
@@ -263,9 +289,9 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     same = signed.join(classes.select("content", "first.doc_id").withColumnRenamed("doc_id", "src"), "content")
     links = stored(same.select("src", F.col("doc_id").alias("dst")), "copies")
     compare = F.pandas_udf(_similarities, "double")
-    near, groups = None, None
-    for turn in (1, 2, 3):
-        pairs = _candidate_pairs(buckets, groups, turn) if turn < 3 else _remaining_pairs(buckets, groups)
+    near, before, groups = None, None, None
+    for turn in (1, 2):
+        pairs = _candidate_pairs(buckets, groups, turn)
         pairs = pairs.join(one, "a").join(two, "b")
         close = F.least("a_total", "b_total") >= threshold * F.greatest("a_total", "b_total") * (1 - 1e-6)
         scored = pairs.where(close).withColumn(
@@ -273,7 +299,10 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
         )
         found = stored(scored.where(F.col("similarity") >= threshold).select("a", "b"), "near")
         near = found if near is None else near.union(found)
-        groups = stored(components(near.toDF("src", "dst")), "groups")
+        before, groups = groups, stored(components(near.toDF("src", "dst")), "groups")
+    rest = stored(_remaining_links(buckets, before, groups, sets, threshold), "rest")
+    if not rest.isEmpty():
+        groups = stored(components(near.union(rest).toDF("src", "dst")), "groups")
     members = links.join(groups.withColumnRenamed("node", "src"), "src", "left").select(
         F.col("dst").alias("doc_id"), F.coalesce("component", "src").alias("component")
     )

@@ -150,6 +150,21 @@ def test_near_duplicates(spark):
     assert found[41].kept and found[42].kept and found[44].group_id == 43
 
 
+def test_near_copies_that_are_still_apart_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_BYTES", 1000)
+    rarity = minhash.Rarity(np.zeros(0, np.uint64), np.zeros(0), 1.0)
+    texts = {i: " ".join(f"w{(i // 20) * 5 + k}" for k in range(60)) for i in range(40)}
+    texts |= {i: " ".join(f"lone{i}x{k}" for k in range(60)) for i in range(40, 50)}
+    sets = {i: minhash.shingle_weights(minhash.word_hashes(t)[:, 0], rarity) for i, t in texts.items()}
+    rows = [(i, float(w.sum()), s.tobytes(), w.tobytes()) for i, (s, w) in sets.items()]
+    table = spark.createDataFrame(rows, "doc_id long, total double, shingles binary, weights binary")
+    buckets = spark.createDataFrame([(i, 1, 1) for i in texts], "doc_id long, bucket long, met long")
+    groups = spark.createDataFrame([(i, i // 20 * 20) for i in range(40)], "node long, component long")
+    found = minhash._remaining_links(buckets, groups, groups, table, 0.8).collect()
+    outside = {a // 20 * 20 for a, _ in found}
+    assert len(found) == 20 and outside | {b for _, b in found} == {0, 20}
+
+
 def test_repeated_lines(spark):
     rng = random.Random(2)
     line = sentence(rng, 12).split()
