@@ -8,7 +8,8 @@ anywhere in the text, and a logistic layer turns these maxima into a score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,10 +27,13 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 6  # of each width
 TRAINING_ROWS = 4000  # labelled documents the model is fitted on, at most
-CALIBRATION_SHARE = 5  # one in so many of them sets the thresholds instead
+PARTS = 5  # of these documents; each part is scored by a model fitted on the others
+LEAST_TOXIC = 10  # toxic documents that a language needs for a threshold of its own
 EPOCHS = 4
 BLOCK = 1 << 15  # words scored at a time
 DEFAULT_THRESHOLD = 0.7
+STEPS = 32  # of log-odds per unit, in which scores are counted
+SCORED = "lang string, toxic int, score double"
 
 
 def word_buckets(text: str | None) -> np.ndarray:
@@ -67,9 +71,9 @@ class ToxicityModel:
                 place[own] = np.where(better, top + start, place[own])
         return best, place
 
-    def score(self, text: str | None) -> float:
-        """The chance that a text is toxic; a text without words has a score, too."""
-        best, _ = self.maxima(word_buckets(text))
+    def chance(self, buckets: np.ndarray) -> float:
+        """The chance that a text is toxic; a text without words has one, too."""
+        best, _ = self.maxima(buckets)
         return float(1 / (1 + np.exp(-(best @ self.weights + self.intercept))))
 
 
@@ -131,23 +135,32 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> ToxicityM
     return model
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, langs: list[str | None]) -> dict[str | None, float]:
+def calibrate(scored: DataFrame) -> dict[str | None, float]:
     """Per language the threshold that separates toxic texts from others best, by F1 score.
 
-    Languages with fewer than ten toxic texts take the default.
+    ``scored`` has lang, toxic and score.  Its rows are counted in narrow steps of
+    the score, so any number of them can be used.  Languages with fewer than
+    ten toxic texts take the default.
     """
+    inside = F.least(F.greatest("score", F.lit(1e-9)), F.lit(1 - 1e-9))
+    step = F.floor(F.log(inside / (1 - inside)) * STEPS)
+    counts = scored.groupBy("lang", step.alias("step")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("hits"),
+        F.min("score").alias("low"), F.max("score").alias("high"),
+    )
+    by_lang = defaultdict(list)
+    for row in counts.collect():
+        by_lang[row.lang].append(row)
     found = {}
-    for lang in set(langs):
-        own = np.array([x == lang for x in langs])
-        order = np.argsort(-scores[own], kind="stable")
-        hits = labels[own][order]
-        if hits.sum() < 10:
+    for lang, rows in by_lang.items():
+        rows.sort(key=lambda r: -r.step)
+        hits = np.cumsum([r.hits for r in rows])
+        if hits[-1] < LEAST_TOXIC:
             continue
-        f1 = 2 * np.cumsum(hits) / (np.arange(1, len(hits) + 1) + hits.sum())
-        last = int(f1.argmax())
+        last = int((2 * hits / (np.cumsum([r.n for r in rows]) + hits[-1])).argmax())
         # Halfway between the last text rejected and the first one kept.
-        ranked = np.append(scores[own][order], 0.0)
-        found[lang] = float((ranked[last] + ranked[last + 1]) / 2)
+        below = rows[last + 1].high if last + 1 < len(rows) else 0.0
+        found[lang] = (rows[last].low + below) / 2
     return found
 
 
@@ -156,15 +169,39 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 3 == 1
 
 
+def _part_scores(
+    spark: SparkSession, texts: list[np.ndarray], toxic: np.ndarray, langs: list[str | None], parts: np.ndarray
+) -> DataFrame:
+    """lang, toxic, score of the texts in all parts but the first, each part scored by a model fitted on the others."""
+    shared = spark.sparkContext.broadcast((texts, toxic, langs, parts))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts, toxic, langs, parts = shared.value
+        for rows in batches:
+            for part in rows["id"]:
+                others, own = np.flatnonzero(parts != part), np.flatnonzero(parts == part)
+                if not len(own):
+                    continue
+                model = fit([texts[i] for i in others], toxic[others])
+                yield pd.DataFrame({
+                    "lang": [langs[i] for i in own], "toxic": toxic[own].astype(int),
+                    "score": [model.chance(texts[i]) for i in own],
+                })
+
+    return spark.range(1, PARTS, 1, PARTS - 1).mapInPandas(score, SCORED)
+
+
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit and calibrate on at most ``most`` labelled documents that are not held out.
+    """Fit on at most ``most`` labelled documents, and set the thresholds by all that are not held out.
 
     ``labels`` has doc_id and toxic (0 or 1; others are ignored).  Which
-    documents are taken depends on a hash of their id.
+    documents the model is fitted on depends on a hash of their id.  No document
+    counts for a threshold with the score of a model that was fitted on it.
     """
+    spark = docs.sparkSession
     usable = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id")))
-    picked = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    usable = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    picked = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -173,37 +210,45 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Toxi
                 "buckets": [word_buckets(text).tobytes() for text in rows["text"]],
             })
 
-    joined = docs.select("doc_id", "text", "lang").join(F.broadcast(picked), "doc_id")
+    texts = docs.select("doc_id", "text", "lang")
+    joined = texts.join(F.broadcast(picked), "doc_id")
     rows = joined.mapInPandas(hashed, "doc_id long, toxic int, lang string, buckets binary").collect()
-    rows = sorted(rows, key=lambda r: (r.doc_id, bytes(r.buckets)))[:most]
-    texts = [np.frombuffer(r.buckets, np.int32).reshape(-1, 1 + len(PREFIXES)) for r in rows]
-    toxic = np.array([r.toxic for r in rows], np.float32)
-    aside = np.arange(len(rows)) % CALIBRATION_SHARE == 0
-    model = fit([t for t, a in zip(texts, aside) if not a], toxic[~aside])
-    scores = np.array([
-        1 / (1 + np.exp(-(model.maxima(t)[0] @ model.weights + model.intercept))) for t, a in zip(texts, aside) if a
-    ])
-    model.thresholds = calibrate(scores, toxic[aside], [r.lang for r, a in zip(rows, aside) if a])
+    rows = sorted(rows, key=lambda r: (r.doc_id, bytes(r.buckets)))
+    buckets = [np.frombuffer(r.buckets, np.int32).reshape(-1, 1 + len(PREFIXES)) for r in rows]
+    toxic, langs = np.array([r.toxic for r in rows], np.float32), [r.lang for r in rows]
+    parts = np.arange(len(rows)) % PARTS
+    parts[most:] = 0  # repeated rows can exceed the bound
+    model = fit([t for t, part in zip(buckets, parts) if part], toxic[parts > 0])
+    first = [(langs[i], int(toxic[i]), model.chance(buckets[i])) for i in np.flatnonzero(parts == 0)]
+    rest = texts.join(usable.join(F.broadcast(picked), "doc_id", "left_anti"), "doc_id")
+    scored = rest.select("lang", "toxic", _score(spark, model)("text").alias("score"))
+    scored = scored.union(spark.createDataFrame(first, SCORED)).union(_part_scores(spark, buckets, toxic, langs, parts))
+    model.thresholds = calibrate(scored)
     return model
 
 
+def _score(spark: SparkSession, model: ToxicityModel) -> Callable[..., Column]:
+    """The model as a function of a text column."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([shared.value.chance(word_buckets(text)) for text in batch], dtype="float64")
+
+    return score
+
+
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add toxicity and rejected to every row of ``docs``, replacing columns of these names.
 
     The score depends on the text alone; missing text counts as empty.  A text
     is rejected from its language's threshold on.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([shared.value.score(text) for text in batch], dtype="float64")
-
     pairs = [F.lit(x) for lang, t in model.thresholds.items() if lang is not None for x in (lang, t)]
     own = F.create_map(*pairs)[F.col("lang")] if pairs else F.lit(None)
     threshold = F.coalesce(own, F.lit(model.thresholds.get(None, DEFAULT_THRESHOLD)))
-    return docs.withColumn("toxicity", score("text")).withColumn("rejected", F.col("toxicity") >= threshold)
+    return docs.withColumn("toxicity", _score(docs.sparkSession, model)("text")).withColumn("rejected", F.col("toxicity") >= threshold)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

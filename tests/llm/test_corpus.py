@@ -211,6 +211,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert not rows[-1].rejected
 
 
+def test_every_label_counts_for_the_thresholds(spark):
+    # Invented words stand for insults.
+    rng = random.Random(6)
+    toxic = [i % 4 == 0 for i in range(900)]
+    texts = [sentence(rng, 20) + (" zzork" if t else "") for t in toxic]
+    rows = [(i, t, "small" if i % 10 < 2 else "large") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id long, toxic int")
+    for most in (100, 4000):
+        assert set(toxicity.train(docs, labels, most).thresholds) == {"small", "large"}
+
+
 def test_empty_tables(spark, tokenizer_dir, tmp_path):
     docs = make_docs(spark, ["a"]).where("false")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
