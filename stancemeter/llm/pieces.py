@@ -4,7 +4,8 @@ Each distinct word is encoded once.  Its substrings up to the longest piece are
 looked up in the piece table by a join; the matches are the edges of the word's
 lattice, and a fold over them keeps the best path to each position (Viterbi).
 Characters without a piece become their UTF-8 bytes.  A word is a run of letters or
-a run of other characters, with the space before it, since pieces don't mix the two.
+a run of other characters, with all spaces before it, since pieces don't mix the two.
+Runs of spaces, as in indented code and aligned tables, have pieces of their own.
 
 Documents are put together in blocks: a block gets the ids of its own words by a
 join, and the most common words by a broadcast.
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from stancemeter.llm.tables import documents, stored
 
-MARK = "▁"  # stands for the space before a word
+MARK = "▁"  # stands for a space
 CHUNK = 64  # characters; longer words are encoded in parts
 COMMON_WORDS = 1 << 17  # words whose ids every task gets
 BLOCK_CHARS = 8 << 20  # text put together in one task, about
@@ -39,8 +40,8 @@ UNKNOWN_PENALTY = 10.0
 
 # Digits, signs and punctuation, but no space; ranges that Java and Python read alike.
 _SIGNS = r"\x00-\x1F\x21-\x40\x5B-\x60\x7B-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\u2000-\u206F"
-_WORD = rf" ?[^ {_SIGNS}]+| ?[{_SIGNS}]+| "
-_SPACED = r" ?[^ ]+| "  # for models with pieces that mix letters and signs
+_WORD = rf" *[^ {_SIGNS}]+| *[{_SIGNS}]+| +"
+_SPACED = r" *[^ ]+| +"  # for models with pieces that mix letters and signs
 
 
 @dataclass
@@ -62,10 +63,11 @@ def read_model(path: str) -> PieceModel:
     names = [model.id_to_piece(i) for i in ids]
     special = [model.is_control(i) or model.is_unknown(i) for i in ids]
     byte_ids = [i for i in ids if model.is_byte(i)]
-    plain = [i for i in ids if not special[i] and not model.is_byte(i) and MARK not in names[i][1:]]
+    plain = [i for i in ids if not special[i] and not model.is_byte(i) and MARK not in names[i].lstrip(MARK)]
     scores = {i: model.get_score(i) for i in plain}
     ranked = all(s == int(s) for s in scores.values())
-    pieces = [(names[i], i, -log(2 - s) if ranked else s) for i, s in scores.items()]
+    # Runs of spaces have a score far below all ranks; they count as the last rank.
+    pieces = [(names[i], i, -log(2 - max(s, -len(names))) if ranked else s) for i, s in scores.items()]
     texts = [b"" if s else n.replace(MARK, " ").encode() for n, s in zip(names, special)]
     for value, i in enumerate(byte_ids):
         texts[i] = bytes([value])
@@ -80,7 +82,7 @@ def _words(text: Column, model: PieceModel) -> Column:
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """word, ids for a table of distinct words, each with the space before it if it has one."""
+    """word, ids for a table of distinct words, each with the spaces before it."""
     spark = words.sparkSession
     table = spark.createDataFrame(model.pieces, "piece string, id int, score double")
     longest = max(len(p) for p, _, _ in model.pieces)

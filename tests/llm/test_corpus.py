@@ -119,6 +119,19 @@ def test_pieces_round_trip_and_are_the_likeliest(spark, tokenizer_dir):
         assert abs(sum(number[i] for i in row.ids) - best[-1]) < 1e-9
 
 
+def test_runs_of_spaces_have_pieces(spark, tokenizer_dir):
+    model = pieces.read_model(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
+    texts = ["if x:\n        return  x\n" + " " * 12 + "# y", "name      size   \na" + " " * 16 + "1", "     "]
+    decoded = pieces.decode(pieces.encode(make_docs(spark, texts), model), model).collect()
+    assert {r.doc_id: r.text for r in decoded} == dict(enumerate(texts))
+    runs = {i: len(p) for p, i, _ in model.pieces if len(p) > 1 and not p.strip(pieces.MARK)}
+    assert sorted(runs.values()) == [2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 16]
+    single = next(i for p, i, _ in model.pieces if p == pieces.MARK)
+    for row in decoded:
+        ids = list(row.ids)
+        assert runs.keys() & set(ids) and (single, single) not in set(zip(ids, ids[1:]))
+
+
 def test_linked_embeddings_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(20, 16))
