@@ -2,8 +2,9 @@
 
 The edit distance counts words: one word replaced, inserted or removed.  A line
 with one word taken out is a variant of it, and two lines within the bound have
-a variant in common (or one is a variant of the other).  Variants are hashed
-from sums, so all of a line's variants cost one pass over its words.
+a variant in common (or one is a variant of the other).  A variant's hash is
+joined from hashes of its words and their places, so that it follows from running
+values over the line.
 
 Most lines have no partner.  Of two lines within the bound either the first or
 the last half is the same word for word.  So only lines that share such a half with
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from stancemeter.llm.tables import documents, stored
 
 LEAST_WORDS = 8  # shorter lines count as repeated only when all their words are equal
-HASH_BITS = (1 << 40) - 1  # of each word's hash, so that sums over millions of words fit a long
 
 
 def _words(line: Column) -> Column:
@@ -40,46 +40,59 @@ def _halves(words: Column) -> Column:
     return F.concat(first, last)
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total + x)
+def _joined(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x))
+
+
+def _running(hashes: Column) -> Column:
+    """Zero, then what the first, the first two and so on up to all ``hashes`` join to."""
+    begin = F.array(F.lit(0).cast("long"))
+    return F.aggregate(hashes, begin, lambda found, x: F.concat(found, F.array(F.element_at(found, -1).bitwiseXOR(x))))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
     """key, place, and whether the line stands whole or with a word taken out.
 
     Lines that differ in the word at one place agree when that word is
-    blanked, so these keys hold the place, and every row counts as both kinds.
-    For an inserted word a whole line meets another's variant; these keys are
-    sums over neighbouring words, which follow the order of the words but not
-    their places.
+    blanked, so every row of these keys counts as both kinds.  For an inserted
+    word a whole line meets another's variant, in which the words after the gap
+    move up by one place.  All keys follow the order of the words, so what
+    stands under one key is equal, and a line need only meet the earliest other.
     """
     words, n = F.col("words"), F.size("words")
 
-    def at(i: Column) -> Column:
-        return F.coalesce(F.get("words", i), F.lit(""))
-
-    def pair(a: Column, b: Column) -> Column:
-        return F.xxhash64(a, F.lit("|"), b).bitwiseAND(F.lit(HASH_BITS))
-
     def placed(word: Column, i: Column) -> Column:
-        return F.xxhash64(i, word).bitwiseAND(F.lit(HASH_BITS))
+        return F.xxhash64(i, word)
+
+    def moved(word: Column, i: Column) -> Column:
+        return F.xxhash64(i - 1, word)
 
-    summed = lines.select(
+    hashed = lines.select(
         "place",
         "words",
-        _sum(F.transform(words, placed)).alias("by_place"),
-        _sum(F.transform(F.sequence(F.lit(0), n), lambda i: pair(at(i - 1), at(i)))).alias("by_pair"),
+        _joined(F.transform(words, placed)).alias("all_placed"),
+        _joined(F.transform(words, moved)).alias("all_moved"),
+        F.transform(words, lambda w, i: placed(w, i).bitwiseXOR(moved(w, i))).alias("turns"),
+        F.ceil(F.sqrt(n)).cast("int").alias("width"),
+    )
+    # Running values in blocks, since each step copies the array before it.
+    starts = F.sequence(F.lit(1), n, F.col("width"))
+    blocks = F.transform(starts, lambda start: _running(F.slice("turns", start, F.col("width"))))
+    hashed = hashed.withColumn("blocks", blocks)
+    hashed = hashed.withColumn("offsets", _running(F.transform("blocks", lambda block: F.element_at(block, -1))))
+    blanked = F.transform(
+        words, lambda w, i: F.xxhash64(F.lit("blank"), n, i, F.col("all_placed").bitwiseXOR(placed(w, i)))
     )
-    blanked = F.transform(words, lambda w, i: F.xxhash64(F.lit("blank"), n, i, F.col("by_place") - placed(w, i)))
 
     def without(w: Column, i: Column) -> Column:
-        left = F.col("by_pair") - pair(at(i - 1), w) - pair(w, at(i + 1)) + pair(at(i - 1), at(i + 1))
-        return F.xxhash64(F.lit("whole"), n - 1, left)
+        block = F.floor(i / F.col("width")).cast("int")
+        before = F.get("offsets", block).bitwiseXOR(F.get(F.get("blocks", block), i % F.col("width")))
+        return F.xxhash64(F.lit("whole"), n - 1, F.col("all_moved").bitwiseXOR(moved(w, i)).bitwiseXOR(before))
 
     def keyed(keys: Column, whole: bool, cut: bool) -> DataFrame:
-        return summed.select(F.explode(keys).alias("key"), "place", F.lit(whole).alias("whole"), F.lit(cut).alias("cut"))
+        return hashed.select(F.explode(keys).alias("key"), "place", F.lit(whole).alias("whole"), F.lit(cut).alias("cut"))
 
-    whole = F.array(F.xxhash64(F.lit("whole"), n, "by_pair"))
+    whole = F.array(F.xxhash64(F.lit("whole"), n, "all_placed"))
     return keyed(blanked, True, True).union(keyed(F.transform(words, without), False, True)).union(
         keyed(whole, True, False)
     )

@@ -190,6 +190,31 @@ def test_repeated_lines(spark):
     assert cut[2] == "new" and cut[0] == texts[0] and cut[5] is None
 
 
+def test_repeated_lines_among_reordered_ones(spark):
+    texts = ["A | B | C | D | E", "A | C | B | D | E", "A | C | B | D | E new", "A | C | B | D | new E", "C | B | D | E new"]
+    found = {r.doc_id: r.n_dropped for r in lines.repeated_lines(make_docs(spark, texts)).collect()}
+    assert found == {0: 0, 1: 0, 2: 1, 3: 1, 4: 0}
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("ab", k=rng.choice([7, 8, 9, 10]))) for _ in range(60)]
+
+    def near(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) <= 1
+        short, long = sorted((a, b), key=len)
+        return len(long) == len(short) + 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+    words = [t.split() for t in texts]
+    want = {
+        i: int(any(a == b or max(len(a), len(b)) >= lines.LEAST_WORDS and near(a, b) for b in words[:i]))
+        for i, a in enumerate(words)
+    }
+    found = {r.doc_id: r.n_dropped for r in lines.repeated_lines(make_docs(spark, texts)).collect()}
+    assert found == want and 0 < sum(want.values()) < 60
+
+
 def test_revisits(spark):
     rows = [
         (1, "response", "http://A.org:80/x#f", 100, {"ETag": '"1"', "Content-Length": "9", "Date": "old"}),
