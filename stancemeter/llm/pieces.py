@@ -3,6 +3,8 @@
 Each distinct word is encoded once.  Its substrings up to the longest piece are
 looked up in the piece table by a join; the matches are the edges of the word's
 lattice, and a fold over them keeps the best path to each position (Viterbi).
+Long words, as in scripts without spaces, take the same steps in a loop that keeps
+one step back per position instead of whole paths.
 Characters without a piece become their UTF-8 bytes.  A word is a run of letters or
 a run of other characters, with all spaces before it, since pieces don't mix the two.
 Runs of spaces, as in indented code and aligned tables, have pieces of their own.
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 from stancemeter.llm.tables import documents, stored
 
 MARK = "▁"  # stands for a space
-CHUNK = 64  # characters; longer words are encoded in parts
+LONG_WORD = 64  # characters; the lattice of a longer word isn't built with joins
 COMMON_WORDS = 1 << 17  # words whose ids every task gets
 BLOCK_CHARS = 8 << 20  # text put together in one task, about
 LATTICE_WORDS = 40_000  # words whose edges one task groups, about, so that they fit its memory
@@ -81,24 +83,40 @@ def _words(text: Column, model: PieceModel) -> Column:
     return F.regexp_extract_all(spaced, F.lit(model.word), F.lit(0))
 
 
+def _long_word_ids(
+    word: str, known: dict[str, tuple[int, float]], byte_ids: list[int], longest: int, unknown: float
+) -> list[int]:
+    """The best path through a word of any length, found with one step back per position."""
+    marked = word.replace(" ", MARK)
+    best, back = [0.0], [0]
+    for stop in range(1, len(marked) + 1):
+        top, start = best[-1] + known.get(marked[stop - 1], (0, unknown))[1], stop - 1
+        for k in range(stop - 2, max(0, stop - longest) - 1, -1):
+            found = known.get(marked[k:stop])
+            if found and best[k] + found[1] >= top:
+                top, start = best[k] + found[1], k
+        best.append(top)
+        back.append(start)
+    path, stop = [], len(marked)
+    while stop:
+        piece = marked[back[stop]:stop]
+        path.append([known[piece][0]] if piece in known else [byte_ids[b] for b in piece.encode()])
+        stop = back[stop]
+    return [i for ids in reversed(path) for i in ids]
+
+
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """word, ids for a table of distinct words, each with the spaces before it."""
     spark = words.sparkSession
     table = spark.createDataFrame(model.pieces, "piece string, id int, score double")
     longest = max(len(p) for p, _, _ in model.pieces)
     unknown = min(s for _, _, s in model.pieces) - UNKNOWN_PENALTY
-    marked = F.translate("word", " ", MARK)
-    parts = F.transform(
-        F.sequence(F.lit(0), F.floor((F.length(marked) - 1) / CHUNK).cast("int")),
-        lambda i: F.substring(marked, i * CHUNK + 1, F.lit(CHUNK)),
-    )
-    chunks = words.select("word", F.posexplode(parts).alias("part", "chunk"))
-    starts = F.sequence(F.lit(0), F.length("chunk") - 1)
-    edges = chunks.select("word", "part", "chunk", F.explode(starts).alias("start"))
-    stops = F.sequence(F.col("start") + 1, F.least(F.length("chunk"), F.col("start") + longest))
+    short = words.where(F.length("word") <= LONG_WORD).select("word", F.translate("word", " ", MARK).alias("marked"))
+    edges = short.select("word", "marked", F.explode(F.sequence(F.lit(0), F.length("marked") - 1)).alias("start"))
+    stops = F.sequence(F.col("start") + 1, F.least(F.length("marked"), F.col("start") + longest))
     edges = edges.select("*", F.explode(stops).alias("stop"))
-    piece = F.substring("chunk", F.col("start") + 1, F.col("stop") - F.col("start"))
-    edges = edges.select("word", "part", "start", "stop", piece.alias("piece"))
+    piece = F.substring("marked", F.col("start") + 1, F.col("stop") - F.col("start"))
+    edges = edges.select("word", "start", "stop", piece.alias("piece"))
     # The piece table is as large as the vocabulary, whatever the corpus.
     edges = edges.join(F.broadcast(table), "piece", "left").where("id is not null or stop = start + 1")
     raw = F.hex(F.encode("piece", "UTF-8"))
@@ -113,7 +131,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         F.coalesce("score", F.lit(unknown)).alias("score"),
         F.when(F.col("id").isNotNull(), F.array("id")).otherwise(as_bytes).alias("ids"),
     )
-    lattice = edges.groupBy("word", "part").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     begin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
 
     def extend(best: Column, e: Column) -> Column:
@@ -128,9 +146,17 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
             .otherwise(best)
         )
 
-    paths = lattice.select("word", "part", F.aggregate("edges", begin, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
-    whole = paths.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("parts"))
-    return whole.select("word", F.flatten(F.col("parts.ids")).alias("ids"))
+    paths = lattice.select("word", F.aggregate("edges", begin, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+    shared = spark.sparkContext.broadcast(model)
+
+    def encode_long(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = {piece: (i, score) for piece, i, score in shared.value.pieces}
+        for rows in batches:
+            ids = [_long_word_ids(word, known, shared.value.byte_ids, longest, unknown) for word in rows["word"]]
+            yield pd.DataFrame({"word": rows["word"], "ids": ids})
+
+    long = words.where(F.length("word") > LONG_WORD).select("word")
+    return paths.union(long.mapInPandas(encode_long, "word string, ids array<int>"))
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -148,7 +174,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     counts = stored(counts, "words")
     spread = counts.select("word").repartition(counts.count() // LATTICE_WORDS + 1, "word")
     words = stored(encode_words(spread, model), "encoded-words")
-    common = counts.where(F.length("word") <= CHUNK).orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
+    common = counts.where(F.length("word") <= LONG_WORD).orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
     common = stored(common.select("word"), "common-words")
     known = words.join(F.broadcast(common), "word").toPandas()
     shared = spark.sparkContext.broadcast({w: np.array(i, "<i4").tobytes() for w, i in zip(known["word"], known["ids"])})

@@ -111,7 +111,7 @@ def test_pieces_round_trip_and_are_the_likeliest(spark, tokenizer_dir):
     decoded = pieces.decode(pieces.encode(make_docs(spark, ODD_TEXTS), model), model).collect()
     assert {r.doc_id: r.text for r in decoded} == {i: t or "" for i, t in enumerate(ODD_TEXTS)}
     score, number = {p: s for p, _, s in model.pieces}, {i: s for _, i, s in model.pieces}
-    for word in ("representation", "thatched", "unlikely", "a"):
+    for word in ("representation", "thatched", "unlikely", "a", "unlikelyrepresentation" * 9):
         (row,) = pieces.encode_words(spark.createDataFrame([(" " + word,)], "word string"), model).collect()
         text, best = pieces.MARK + word, [0.0]
         for stop in range(1, len(text) + 1):
@@ -119,6 +119,14 @@ def test_pieces_round_trip_and_are_the_likeliest(spark, tokenizer_dir):
         assert abs(sum(number[i] for i in row.ids) - best[-1]) < 1e-9
 
 
+def test_long_words_encode_like_short_ones(spark, tokenizer_dir, monkeypatch):
+    model = pieces.read_model(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
+    words = spark.createDataFrame([(w,) for w in (" représentation", "   中文\U0001f600x", "<<==>>", "a", "  ")], "word string")
+    short = {r.word: r.ids for r in pieces.encode_words(words, model).collect()}
+    monkeypatch.setattr(pieces, "LONG_WORD", 0)
+    assert {r.word: r.ids for r in pieces.encode_words(words, model).collect()} == short and len(short) == 5
+
+
 def test_runs_of_spaces_have_pieces(spark, tokenizer_dir):
     model = pieces.read_model(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
     texts = ["if x:\n        return  x\n" + " " * 12 + "# y", "name      size   \na" + " " * 16 + "1", "     "]
