@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 10
 BAND_DRAWS = 3  # a pair at similarity 0.8 shares a bucket with probability 0.9992
-COMMON_WORDS = 1 << 16  # the most common words, whose counts are kept; all others weigh like the last of them
+COUNTERS = 1 << 20  # in each of the tables that count words; a word's rarity is the larger one of its two
 PIVOTS = 8
 BLOCK_BYTES = 8 << 20  # shingles compared with as many others in one task
 BLOCK = 1 << 17  # draws computed at a time
@@ -42,37 +42,40 @@ _SEEDS = mix(np.arange(1, BANDS * BAND_DRAWS + 1, dtype=np.uint64))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _counters(words: np.ndarray) -> np.ndarray:
+    """A word's place in each of the two tables, by different bits of its hash."""
+    size = np.uint64(COUNTERS)
+    return np.stack([words % size, size + (words >> np.uint64(32)) % size]).astype(np.int64)
+
+
 @dataclass
 class Rarity:
-    """Weight factors from 1 (in every document) to 2 (in one), by the hash of a word."""
+    """Weight factors from 1 (in every document) to 2 (in one), for each counter."""
 
-    hashes: np.ndarray
     factors: np.ndarray
-    other: float
 
     def of(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(words), self.other)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, self.factors[at], self.other)
+        return self.factors[_counters(words)].max(axis=0)
 
 
 def word_rarity(docs: DataFrame) -> Rarity:
-    """Count in how many documents each word occurs, and keep the most common ones."""
+    """Count in how many documents each word occurs, in tables of one size for all corpora.
+
+    Words that share a counter add up; few share both with a common word.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            own = [np.unique(word_hashes(text)) for text in rows["text"]]
-            words, n = np.unique(np.concatenate(own), return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "n": n})
+            own = [np.unique(_counters(np.unique(word_hashes(text)))) for text in rows["text"]]
+            places, n = np.unique(np.concatenate(own), return_counts=True)
+            yield pd.DataFrame({"place": places, "n": n})
 
-    counts = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    counts = docs.select("text").mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    found = counts.toPandas()
     total = max(docs.count(), 2)
-    factors = 1 + np.log(total / np.minimum(top["n"].to_numpy("float64"), total)) / np.log(total)
-    hashes = top["word"].to_numpy("int64").view(np.uint64)
-    order = np.argsort(hashes)
-    return Rarity(hashes[order], factors[order], float(factors[-1]) if len(factors) else 2.0)
+    n = np.ones(2 * COUNTERS)
+    n[found["place"].to_numpy("int64")] = found["n"]
+    return Rarity((1 + np.log(total / np.minimum(n, total)) / np.log(total)).astype(np.float32))
 
 
 def shingle_weights(words: np.ndarray, rarity: Rarity) -> tuple[np.ndarray, np.ndarray]:

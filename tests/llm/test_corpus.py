@@ -171,9 +171,19 @@ def test_near_duplicates(spark):
     assert found[41].kept and found[42].kept and found[44].group_id == 43
 
 
+def test_rarity_covers_every_word(spark):
+    # More distinct words than any list of common words would hold: 70,000 in three documents, 70,000 in one.
+    often = [" ".join(f"often{i}" for i in range(k, 70_000, 10)) for k in range(10)] * 3
+    once = [" ".join(f"once{i}" for i in range(k, 70_000, 10)) for k in range(10)]
+    rarity = minhash.word_rarity(make_docs(spark, often + once))
+    for texts, n in ((often[:10], 3), (once, 1)):
+        factors = np.concatenate([rarity.of(minhash.word_hashes(text)[:, 0]) for text in texts])
+        assert np.mean(np.abs(factors - (1 + np.log(40 / n) / np.log(40))) < 1e-5) > 0.95
+
+
 def test_near_copies_that_are_still_apart_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK_BYTES", 1000)
-    rarity = minhash.Rarity(np.zeros(0, np.uint64), np.zeros(0), 1.0)
+    rarity = minhash.Rarity(np.ones(2 * minhash.COUNTERS, np.float32))
     texts = {i: " ".join(f"w{(i // 20) * 5 + k}" for k in range(60)) for i in range(40)}
     texts |= {i: " ".join(f"lone{i}x{k}" for k in range(60)) for i in range(40, 50)}
     sets = {i: minhash.shingle_weights(minhash.word_hashes(t)[:, 0], rarity) for i, t in texts.items()}
