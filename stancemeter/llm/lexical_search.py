@@ -33,6 +33,7 @@ OWNERS = 4
 CARRIED = 8  # item scores per document that move between stages, about
 ITEM_BYTES = 4 << 20  # texts of items ranked at a time
 BLOCK_BYTES = 16 << 20  # postings in a block of documents, about
+DOCS_AT_ONCE = 1000  # documents whose postings are laid out together
 
 _ASCII = bytes(range(128))
 _TABLE = bytes(c if chr(c).isalnum() else 32 for c in _ASCII.lower()) + bytes(range(128, 256))
@@ -124,7 +125,7 @@ def _postings(counted: DataFrame, owners: np.ndarray, weights: np.ndarray, docum
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         owners, weights = shared.value
-        for rows in batches:
+        for rows in (batch.iloc[i:i + DOCS_AT_ONCE] for batch in batches for i in range(0, len(batch), DOCS_AT_ONCE)):
             held = rows["terms"].str.len().to_numpy() // 4
             times = np.frombuffer(b"".join(rows["times"]), "<i4").astype(np.int64)
             size = 100 - LENGTH_WEIGHT + LENGTH_WEIGHT * rows["n_terms"].to_numpy() * documents // max(length, 1)
