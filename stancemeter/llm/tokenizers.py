@@ -12,9 +12,11 @@ import json
 import re
 from collections.abc import Iterable
 
+from unicodedata import is_normalized
+
 import numpy as np
 
-MEMO_ENTRIES = 400_000  # per worker process; the memo starts anew beyond that
+MEMO_ENTRIES = 250_000  # words used lately, and as many before them, that a memo keeps
 WORD_MARK = "▁"
 _PIECE = re.compile(r" *[^ ]+(?: +$)?")
 
@@ -49,26 +51,70 @@ class SentencePieceEncoder:
         return self.model.encode(pieces, num_threads=1)
 
 
+class _ByteLetters(dict):
+    """How a byte-level model spells each character."""
+
+    def __init__(self):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        super().__init__()
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, letter: str) -> str:
+        self[letter] = found = self.spell(letter)[0][0]
+        return found
+
+
 class JsonEncoder:
-    """Ids of a tokenizer kept as JSON (.json)."""
+    """Ids of a tokenizer kept as JSON (.json).
+
+    Most of the library's time goes into finding the words of a text by a pattern.  A
+    word of letters, with a sign after it or not, needs no search.  It
+    goes to the model's merges directly if that gives the same ids on some examples.
+    """
 
     def __init__(self, data: bytes):
         import tokenizers
 
         self.model = tokenizers.Tokenizer.from_str(data.decode("utf-8"))
         self.size = self.model.get_vocab_size(with_added_tokens=True)
+        self.direct = False
         step = json.loads(data).get("pre_tokenizer") or {}
         steps = step.get("pretokenizers", [step])
         drops = steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed"
         a, b, both, gap = self.encode(["a", "b", "a \nb", " \n"])
         self.cuts = drops and both == a + b and not gap
+        self.letters = _ByteLetters()
+        self.signs = dict(zip(["", *".,;:!?"], self._search(["", *".,;:!?"])))
+        examples = ["a", "Hello", "don", "Straße.", "ÉTÉ,", "señor?", "中文", "Привет!", "ab;", "Ab:", "antidisestablishment"]
+        self.direct = self.cuts and [self._merge(x) for x in examples] == self._search(examples)
 
     def split(self, text: str) -> list[str]:
         """Cut at spaces and line feeds if the tokenizer drops them anyway."""
         return text.replace("\n", " ").split(" ") if self.cuts else [text]
 
+    def _search(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.model.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _merge(self, word: str) -> list[int] | None:
+        """Ids of a word of letters and a sign after it; None for anything else."""
+        last = word[-1:] if word[-1:] in self.signs else ""
+        core = word[:len(word) - len(last)]
+        lower = core.lower()
+        # The library lower-cases each letter alone, but a sigma's form depends on its neighbours.
+        if not lower.isalpha() or "Σ" in core or not is_normalized("NFC", core):
+            return None
+        spelled = lower if lower.isascii() else "".join(map(self.letters.__getitem__, lower))
+        return [token.id for token in self.model.model.tokenize(spelled)] + self.signs[last]
+
     def encode(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch(pieces, add_special_tokens=False)]
+        if not self.direct:
+            return self._search(pieces)
+        found = [self._merge(p) for p in pieces]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(rest, self._search([pieces[i] for i in rest])):
+            found[i] = ids
+        return found
 
 
 class WordMemo:
@@ -78,25 +124,39 @@ class WordMemo:
         self.encoder = SentencePieceEncoder(data) if path.endswith(".model") else JsonEncoder(data)
         self.keep = keep
         self.known: dict = {}
+        self.older: dict = {}
 
     def values(self, texts: Iterable[str | None]):
         """For each text the list of its pieces' values; missing text counts as empty."""
         for text in texts:
             pieces = self.encoder.split(text or "")
-            new = list({p for p in pieces if p not in self.known})
+            new = {p for p in pieces if p not in self.known}
             if new:
                 if len(self.known) + len(new) > MEMO_ENTRIES:
-                    self.known = {}
-                    new = list(set(pieces))
-                self.known.update(zip(new, map(self.keep, self.encoder.encode(new))))
+                    self.known, self.older = {}, self.known
+                    new = set(pieces)
+                again = {p: self.older[p] for p in new if p in self.older}
+                self.known.update(again)
+                first = list(new - again.keys())
+                self.known.update(zip(first, map(self.keep, self.encoder.encode(first))))
             yield map(self.known.__getitem__, pieces)
 
 
+_memos: dict[tuple[str, str], WordMemo] = {}  # of this worker process, which runs many tasks
+
+
+def _memo(path: str, data: bytes, kind: str, keep) -> WordMemo:
+    key = file_digest(data), kind
+    if key not in _memos:
+        _memos[key] = WordMemo(path, data, keep)
+    return _memos[key]
+
+
 def count_memo(path: str, data: bytes) -> WordMemo:
-    """A memo of token counts."""
-    return WordMemo(path, data, len)
+    """A memo of token counts, kept while the process lives."""
+    return _memo(path, data, "count", len)
 
 
 def id_memo(path: str, data: bytes, dtype: str) -> WordMemo:
-    """A memo of ids as bytes of the given number type."""
-    return WordMemo(path, data, lambda ids: np.array(ids, dtype).tobytes())
+    """A memo of ids as bytes of the given number type, kept while the process lives."""
+    return _memo(path, data, dtype, lambda ids: np.array(ids, dtype).tobytes())
