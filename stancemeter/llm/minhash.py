@@ -34,6 +34,7 @@ SIMILARITY = 0.8
 BANDS = 10
 BAND_DRAWS = 3  # a pair at similarity 0.8 shares a bucket with probability 0.9992
 COUNTERS = 1 << 20  # in each of the tables that count words; a word's rarity is the larger one of its two
+COUNTER_BLOCK = 1 << 13  # counters that reach the driver as one row
 PIVOTS = 8
 BLOCK_BYTES = 8 << 20  # shingles compared with as many others in one task
 BLOCK = 1 << 17  # draws computed at a time
@@ -70,11 +71,18 @@ def word_rarity(docs: DataFrame) -> Rarity:
             places, n = np.unique(np.concatenate(own), return_counts=True)
             yield pd.DataFrame({"place": places, "n": n})
 
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        block = int(rows["place"].iloc[0]) // COUNTER_BLOCK
+        n = np.ones(COUNTER_BLOCK, "<i8")
+        n[rows["place"] % COUNTER_BLOCK] = rows["n"]
+        return pd.DataFrame({"block": [block], "n": [n.tobytes()]})
+
     counts = docs.select("text").mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    found = counts.toPandas()
-    total = max(docs.count(), 2)
+    blocks = counts.groupBy(F.floor(F.col("place") / COUNTER_BLOCK)).applyInPandas(pack, "block long, n binary")
     n = np.ones(2 * COUNTERS)
-    n[found["place"].to_numpy("int64")] = found["n"]
+    for row in blocks.collect():
+        n[row.block * COUNTER_BLOCK:(row.block + 1) * COUNTER_BLOCK] = np.frombuffer(row.n, "<i8")
+    total = max(docs.count(), 2)
     return Rarity((1 + np.log(total / np.minimum(n, total)) / np.log(total)).astype(np.float32))
 
 
