@@ -16,7 +16,7 @@ from stancemeter.sources.files import read_table
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels rejects."""
     model = toxicity.train(documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
-    return toxicity.with_toxicity(docs, model).where("not rejected").select(*docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

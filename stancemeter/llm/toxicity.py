@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancemeter.llm.tables import documents
+from stancemeter.llm.tables import documents, stored
 from stancemeter.llm.words import word_hashes
 from stancemeter.sources.files import read_table
 
@@ -191,12 +191,10 @@ def _part_scores(
     return spark.range(1, PARTS, 1, PARTS - 1).mapInPandas(score, SCORED)
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit on at most ``most`` labelled documents, and set the thresholds by all that are not held out.
+def _train_and_score(docs: DataFrame, labels: DataFrame, most: int) -> tuple[ToxicityModel, DataFrame]:
+    """The model with its thresholds, and doc_id, lang, score of every row of ``docs``.
 
-    ``labels`` has doc_id and toxic (0 or 1; others are ignored).  Which
-    documents the model is fitted on depends on a hash of their id.  No document
-    counts for a threshold with the score of a model that was fitted on it.
+    Each text is scored once, where it is read; labels are matched with the scores, not with the texts.
     """
     spark = docs.sparkSession
     usable = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id")))
@@ -210,8 +208,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Toxi
                 "buckets": [word_buckets(text).tobytes() for text in rows["text"]],
             })
 
-    texts = docs.select("doc_id", "text", "lang")
-    joined = texts.join(F.broadcast(picked), "doc_id")
+    joined = docs.select("doc_id", "text", "lang").join(F.broadcast(picked), "doc_id")
     rows = joined.mapInPandas(hashed, "doc_id long, toxic int, lang string, buckets binary").collect()
     rows = sorted(rows, key=lambda r: (r.doc_id, bytes(r.buckets)))
     buckets = [np.frombuffer(r.buckets, np.int32).reshape(-1, 1 + len(PREFIXES)) for r in rows]
@@ -220,11 +217,21 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Toxi
     parts[most:] = 0  # repeated rows can exceed the bound
     model = fit([t for t, part in zip(buckets, parts) if part], toxic[parts > 0])
     first = [(langs[i], int(toxic[i]), model.chance(buckets[i])) for i in np.flatnonzero(parts == 0)]
-    rest = texts.join(usable.join(F.broadcast(picked), "doc_id", "left_anti"), "doc_id")
-    scored = rest.select("lang", "toxic", _score(spark, model)("text").alias("score"))
-    scored = scored.union(spark.createDataFrame(first, SCORED)).union(_part_scores(spark, buckets, toxic, langs, parts))
+    scores = stored(docs.select("doc_id", "lang", _score(spark, model)("text").alias("score")), "toxicity")
+    rest = scores.join(usable.join(F.broadcast(picked), "doc_id", "left_anti"), "doc_id").select("lang", "toxic", "score")
+    scored = rest.union(spark.createDataFrame(first, SCORED)).union(_part_scores(spark, buckets, toxic, langs, parts))
     model.thresholds = calibrate(scored)
-    return model
+    return model, scores
+
+
+def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> ToxicityModel:
+    """Fit on at most ``most`` labelled documents, and set the thresholds by all that are not held out.
+
+    ``labels`` has doc_id and toxic (0 or 1; others are ignored).  Which
+    documents the model is fitted on depends on a hash of their id.  No document
+    counts for a threshold with the score of a model that was fitted on it.
+    """
+    return _train_and_score(docs, labels, most)[0]
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Callable[..., Column]:
@@ -239,26 +246,35 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Callable[..., Column]:
     return score
 
 
+def threshold(lang: Column, model: ToxicityModel) -> Column:
+    """The score from which on a text of this language is rejected."""
+    pairs = [F.lit(x) for name, t in model.thresholds.items() if name is not None for x in (name, t)]
+    own = F.create_map(*pairs)[lang] if pairs else F.lit(None)
+    return F.coalesce(own, F.lit(model.thresholds.get(None, DEFAULT_THRESHOLD)))
+
+
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add toxicity and rejected to every row of ``docs``, replacing columns of these names.
 
     The score depends on the text alone; missing text counts as empty.  A text
     is rejected from its language's threshold on.
     """
-    pairs = [F.lit(x) for lang, t in model.thresholds.items() if lang is not None for x in (lang, t)]
-    own = F.create_map(*pairs)[F.col("lang")] if pairs else F.lit(None)
-    threshold = F.coalesce(own, F.lit(model.thresholds.get(None, DEFAULT_THRESHOLD)))
-    return docs.withColumn("toxicity", _score(docs.sparkSession, model)("text")).withColumn("rejected", F.col("toxicity") >= threshold)
+    scored = docs.withColumn("toxicity", _score(docs.sparkSession, model)("text"))
+    return scored.withColumn("rejected", F.col("toxicity") >= threshold(F.col("lang"), model))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` that the model doesn't reject, with their columns as they are."""
+    return docs.where(_score(docs.sparkSession, model)("text") < threshold(F.col("lang"), model))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Train on a folder's labels and score all its documents."""
-    docs = documents(spark, folder)
-    scored = with_toxicity(docs, train(docs, read_table(spark, folder, "labels")))
-    return scored.select(
+    model, scores = _train_and_score(documents(spark, folder), read_table(spark, folder, "labels"), TRAINING_ROWS)
+    return scores.select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),
-        F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
-        "rejected",
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        (F.col("score") >= threshold(F.col("lang"), model)).alias("rejected"),
     )
