@@ -16,7 +16,7 @@ per cent); that costs less than shuffling every body.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stancemeter.functions import keys
@@ -82,3 +82,32 @@ def scored_comments(
         cols.append("retrieved_on")
     cols.extend(col for col in carry if col not in _CONTEXT)
     return flagged.select(*cols)
+
+
+def latest_scored(
+    comments: DataFrame,
+    submissions: DataFrame,
+    model: StanceModel,
+    carry: tuple[str, ...] = (),
+    usable: Column | None = None,
+) -> DataFrame:
+    """id, retrieved_on, ``carry``, p_pos, p_neg: each comment's latest snapshot, once, if it can be reported.
+
+    It can if it passes the quote and sarcasm filter and its post exists;
+    ``usable`` is a further condition on the snapshot.  Older snapshots never
+    stand in for it.  Which snapshot is the latest comes from ids and times
+    alone, so no body is shuffled.
+    """
+    condition = prepare.quote_or_sarcasm_free(F.col("body"))
+    if usable is not None:
+        condition = condition & usable
+    key = ("id", "retrieved_on", "link_id", *carry)
+    rows = ngram_features(comments.where(condition).select(*key, "body"), "body").drop("body")
+    scored = score_comments(rows, model, key=key).dropDuplicates(["id", "retrieved_on"])
+    newest = comments.groupBy("id").agg(F.max("retrieved_on").alias("retrieved_on"))
+    posts = submissions.select(F.col("id").alias("_post_id"))
+    joined = prepare.join_posts(
+        scored.join(newest, ["id", "retrieved_on"]), posts, keys.strip_id_prefix(F.col("link_id")), "_post_id",
+        prepare.hot_posts(comments), ("id",),
+    )
+    return joined.select("id", "retrieved_on", *carry, "p_pos", "p_neg")

@@ -18,8 +18,8 @@ MAX_VOCABULARY = 262_144
 MIN_DOC_FREQ = 10
 
 
-def term_document_frequency(df: DataFrame, features: str = "features") -> DataFrame:
-    """term, doc_freq (rows whose bag holds it) and total_count (occurrences).
+def term_document_frequency(df: DataFrame, features: str = "features", by: tuple[str, ...] = ()) -> DataFrame:
+    """term, doc_freq (rows whose bag holds it) and total_count (occurrences), for each value of ``by`` if given.
 
     Every row is a document, repeated rows included; rows with a NULL bag are
     skipped.  Each bag contributes its entries once as occurrences and its
@@ -30,8 +30,8 @@ def term_document_frequency(df: DataFrame, features: str = "features") -> DataFr
         F.transform(bag, lambda t: F.struct(t.alias("term"), F.lit(0).alias("doc"))),
         F.transform(F.array_distinct(bag), lambda t: F.struct(t.alias("term"), F.lit(1).alias("doc"))),
     )
-    exploded = df.select(F.explode_outer(entries).alias("e")).where(F.col("e").isNotNull())
-    return exploded.groupBy(F.col("e.term").alias("term")).agg(
+    exploded = df.select(*by, F.explode_outer(entries).alias("e")).where(F.col("e").isNotNull())
+    return exploded.groupBy(*by, F.col("e.term").alias("term")).agg(
         F.sum("e.doc").cast("long").alias("doc_freq"),
         F.sum(1 - F.col("e.doc")).cast("long").alias("total_count"),
     )
@@ -52,7 +52,20 @@ def fit_vocabulary(
 
     Terms found in at least ``min_df`` rows are ranked by total_count
     descending, then term ascending by code point; ranks run from 0 and stop
-    below ``max_terms``.  No global sort of all terms is needed: a term's rank
+    below ``max_terms``.
+    """
+    return rank_terms(term_document_frequency(df, features), min_df, max_terms, tie_rows_per_bucket)
+
+
+def rank_terms(
+    stats: DataFrame,
+    min_df: int = MIN_DOC_FREQ,
+    max_terms: int = MAX_VOCABULARY,
+    tie_rows_per_bucket: int = TIE_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """The vocabulary that ``fit_vocabulary`` describes, from a table of term, doc_freq and total_count.
+
+    No global sort of all terms is needed: a term's rank
     is the number of kept terms with a higher count (from a table with one
     row per distinct count) plus its position among terms of equal count.
 
@@ -65,9 +78,9 @@ def fit_vocabulary(
     statistics feed several branches, so they are checkpointed to the shared
     work folder.
     """
-    spark = df.sparkSession
+    spark = stats.sparkSession
     work_root(spark)
-    stats = term_document_frequency(df, features).where(F.col("doc_freq") >= min_df).checkpoint()
+    stats = stats.where(F.col("doc_freq") >= min_df).checkpoint()
     counts = stats.groupBy("total_count").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.orderBy(F.desc("total_count")).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_above", F.coalesce(F.sum("_n").over(higher), F.lit(0)))

@@ -27,15 +27,16 @@ NOT_STATE = "not_state"
 MAX_BROADCAST_REGIONS = 10_000
 
 
-def join_labels(labels: DataFrame, comments: DataFrame) -> DataFrame:
+def join_labels(labels: DataFrame, comments: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Attach hand labels to the comments they label (inner join, exact id match).
 
-    A comment id with k comment rows and m label rows gives k*m rows.
+    A comment id with k comment rows and m label rows gives k*m rows.  ``carry``
+    names further comment columns to keep.
     """
-    c = comments.select("id", "body")
+    c = comments.select("id", "body", *carry)
     lab = labels.select("Input_id", "labeldem", "labelgop", "labeldjt")
     joined = c.join(lab, c["id"] == lab["Input_id"], "inner")
-    return joined.select("id", "body", "labeldem", "labelgop", "labeldjt")
+    return joined.select("id", "body", "labeldem", "labelgop", "labeldjt", *carry)
 
 
 def with_submission_id(df: DataFrame, col: str = "link_id", out: str = "submission_id") -> DataFrame:
@@ -61,8 +62,12 @@ def hot_posts(comments: DataFrame, link_col: str = "link_id", share: float = HOT
     returns at most 1 / ``share`` candidates and may include a few that are
     not hot, which only costs a little extra spreading.
     """
-    ids = comments.select(keys.strip_id_prefix(F.col(link_col)).alias("_post"))
-    row = ids.stat.freqItems(["_post"], support=share).first()
+    return hot_values(comments, keys.strip_id_prefix(F.col(link_col)), share)
+
+
+def hot_values(df: DataFrame, value: F.Column, share: float = HOT_POST_SHARE) -> list[str]:
+    """Values that may make up at least ``share`` of the rows, from the same sketch."""
+    row = df.select(value.alias("_value")).stat.freqItems(["_value"], support=share).first()
     return sorted(v for v in (row[0] if row else []) if v is not None)
 
 
@@ -74,8 +79,9 @@ def join_posts(
     hot: list[str],
     spread_by: tuple[str, ...],
     buckets: int = SALT_BUCKETS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner equi-join of rows with their posts that spreads hot posts over many tasks.
+    """Equi-join of rows with their posts that spreads hot posts over many tasks.
 
     Rows under a hot post get a salt from a hash of ``spread_by``; the hot
     post's row is repeated once per salt, and the join also matches the
@@ -84,7 +90,7 @@ def join_posts(
     ``buckets`` parts instead of landing in one task.
     """
     if not hot:
-        return left.join(posts, left_key == posts[post_key], "inner")
+        return left.join(posts, left_key == posts[post_key], how)
     salted = left.withColumn(
         "_salt",
         F.when(left_key.isin(hot), F.pmod(F.xxhash64(*spread_by), F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
@@ -92,7 +98,7 @@ def join_posts(
     salts = F.when(F.col(post_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     replicated = posts.withColumn("_post_salt", F.explode(salts))
     cond = (left_key == replicated[post_key]) & (F.col("_salt") == F.col("_post_salt"))
-    return salted.join(replicated, cond, "inner").drop("_salt", "_post_salt")
+    return salted.join(replicated, cond, how).drop("_salt", "_post_salt")
 
 
 def join_submissions(comments: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -29,14 +29,16 @@ def regions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "state_regions")
 
 
-def labelled_training_table(comments_df: DataFrame, labels_df: DataFrame) -> DataFrame:
+def labelled_training_table(
+    comments_df: DataFrame, labels_df: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """id, body, labeldjt, positive, negative, features for labelled comments with a body.
 
     One row per (comment row, label row) pair, so repeated snapshots and
-    second opinions each count.
+    second opinions each count.  ``carry`` names further comment columns to keep.
     """
-    joined = prepare.join_labels(labels_df, comments_df).where(F.col("body").isNotNull())
-    labelled = prepare.binarize_labels(joined.select("id", "body", "labeldjt"))
+    joined = prepare.join_labels(labels_df, comments_df, carry).where(F.col("body").isNotNull())
+    labelled = prepare.binarize_labels(joined.select("id", "body", "labeldjt", *carry))
     return ngram_features(labelled, "body")
 
 

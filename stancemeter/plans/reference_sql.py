@@ -378,3 +378,72 @@ _SCORED_LATEST = _SCORED.replace(
 )
 
 LATEST_SNAPSHOT_REPORTS_SQL = ALL_REPORTS_SQL.replace(_SCORED, _SCORED_LATEST, 1)
+
+# Chains are followed from the comments on posts downwards, so broken and circular ones are never reached.
+SHARES_BY_REPLY_DEPTH_SQL = _SCORED.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+newest AS (
+  SELECT DISTINCT c.id, c.parent_id FROM comments c
+  JOIN (SELECT id, max(retrieved_on) AS retrieved_on FROM comments GROUP BY id) m USING (id, retrieved_on)),
+depths AS (
+  SELECT id, 0 AS depth FROM newest WHERE starts_with(parent_id, 't3_')
+  UNION ALL
+  SELECT n.id, d.depth + 1 FROM newest n JOIN depths d ON n.parent_id = 't1_' || d.id)
+SELECT d.depth, count(*) AS comments, avg(f.pos_flag) AS pos_prob, avg(f.neg_flag) AS neg_prob
+FROM flagged f LEFT JOIN depths d ON f.comment_id = d.id GROUP BY d.depth"""
+
+REPLY_STANCE_PAIRS_SQL = _SCORED + """,
+newest AS (
+  SELECT DISTINCT f.comment_id AS id, c.parent_id,
+    CASE WHEN pos_flag = 1 AND neg_flag = 1 THEN 'both' WHEN pos_flag = 1 THEN 'positive'
+         WHEN neg_flag = 1 THEN 'negative' ELSE 'neither' END AS stance
+  FROM flagged f JOIN (SELECT id, max(retrieved_on) AS retrieved_on FROM comments GROUP BY id) m
+    ON f.comment_id = m.id AND f.retrieved_on = m.retrieved_on
+  JOIN comments c ON c.id = m.id AND c.retrieved_on = m.retrieved_on),
+stances(stance) AS (VALUES ('both'), ('positive'), ('negative'), ('neither')),
+pairs AS (
+  SELECT p.stance AS parent_stance, r.stance AS reply_stance, count(*) AS n
+  FROM newest r JOIN newest p ON r.parent_id = 't1_' || p.id GROUP BY ALL),
+cells AS (
+  SELECT a.stance AS parent_stance, b.stance AS reply_stance, coalesce(n, 0) AS replies
+  FROM stances a CROSS JOIN stances b
+  LEFT JOIN pairs ON parent_stance = a.stance AND reply_stance = b.stance)
+SELECT parent_stance, reply_stance, replies,
+  replies / nullif(sum(replies) OVER (PARTITION BY parent_stance), 0)::DOUBLE AS share
+FROM cells"""
+
+DECISIVE_TERMS_SQL = _SCORED + """,
+held AS (
+  SELECT t.rid, t.term, w.w_pos, w.w_neg, x.sp - 1.25 AS mp, x.sn - 1.25 AS mn, count(*) AS n
+  FROM rep_terms t JOIN weights w ON t.term = w.term JOIN rep_score x ON t.rid = x.rid GROUP BY ALL),
+cases AS (
+  SELECT 'positive' AS target, term, mp AS margin, mp - n * w_pos AS without, 0.2 AS threshold FROM held
+  UNION ALL
+  SELECT 'negative', term, mn, mn - n * w_neg, 0.25 FROM held)
+SELECT target, term, count(*) AS flagged_rows,
+  count(*) FILTER (1.0 / (1.0 + exp(-without)) <= threshold) AS decided_rows
+FROM cases WHERE 1.0 / (1.0 + exp(-margin)) > threshold GROUP BY target, term"""
+
+LABELLING_QUEUES_SQL = _SCORED + """,
+able AS (
+  SELECT DISTINCT c.id, c.body, f.p_pos, f.p_neg
+  FROM flagged f JOIN (SELECT id, max(retrieved_on) AS retrieved_on FROM comments GROUP BY id) m
+    ON f.comment_id = m.id AND f.retrieved_on = m.retrieved_on
+  JOIN comments c ON c.id = m.id AND c.retrieved_on = m.retrieved_on
+  WHERE c.body NOT IN ('', '[deleted]', '[removed]') AND c.id NOT IN (SELECT Input_id FROM labeled_data)),
+both_targets AS (
+  SELECT 'positive' AS target, id, body, p_pos AS probability, abs(p_pos - 0.2) AS distance FROM able
+  UNION ALL
+  SELECT 'negative', id, body, p_neg, abs(p_neg - 0.25) FROM able)
+SELECT target, CAST(row_number() OVER (PARTITION BY target ORDER BY distance, id) AS INTEGER) AS rank,
+  id AS comment_id, body, probability
+FROM both_targets QUALIFY rank <= 1000"""
+
+THRESHOLD_TRADEOFFS_SQL = STAND_IN_AUC_SQL.partition("pairs AS (")[0] + """
+steps AS (SELECT CAST(i / 100.0 AS DECIMAL(3, 2)) AS threshold FROM range(101) t(i)),
+sums AS (
+  SELECT p.target, s.threshold, count(*) FILTER (p.score > CAST(s.threshold AS DOUBLE)) AS flagged,
+    count(*) FILTER (p.score > CAST(s.threshold AS DOUBLE) AND label = 1) AS hits, sum(label) AS ones
+  FROM pts p CROSS JOIN steps s GROUP BY ALL)
+SELECT target, threshold, flagged, hits, hits / nullif(flagged, 0)::DOUBLE AS precision,
+  hits / nullif(ones, 0)::DOUBLE AS recall
+FROM sums"""

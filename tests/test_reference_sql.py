@@ -3,7 +3,7 @@
 import pytest
 
 from table_helpers import as_multiset, duck_views
-from stancemeter.plans import io_jobs, model_jobs, report_jobs, text_jobs
+from stancemeter.plans import io_jobs, model_jobs, report_jobs, study_jobs, text_jobs
 from stancemeter.plans import reference_sql as sql
 
 CASES = [
@@ -56,6 +56,11 @@ CASES = [
     ("scan_report_csv", io_jobs.scan_report_csv, sql.DAY_SHARES_POS_SQL),
     ("report_chart_tables", io_jobs.report_chart_tables, sql.CHART_POINTS_SQL),
     ("sql_reports", io_jobs.sql_reports, sql.SHARES_BY_STATE_SQL),
+    ("reply_depth_sentiment", study_jobs.reply_depth_sentiment, sql.SHARES_BY_REPLY_DEPTH_SQL),
+    ("reply_stance_pairs", study_jobs.reply_stance_pairs, sql.REPLY_STANCE_PAIRS_SQL),
+    ("decisive_terms", study_jobs.decisive_terms, sql.DECISIVE_TERMS_SQL),
+    ("comments_to_label", study_jobs.comments_to_label, sql.LABELLING_QUEUES_SQL),
+    ("threshold_tradeoffs", study_jobs.threshold_tradeoffs, sql.THRESHOLD_TRADEOFFS_SQL),
 ]
 
 
