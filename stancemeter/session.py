@@ -9,7 +9,6 @@ one-machine runs; a cluster session without it is an error.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,11 +44,8 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the shared work folder."""
-    root = work_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new, unused folder path under the shared work folder, with that folder's scheme."""
+    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 
 from stancemeter.operators import context, reports
 from stancemeter.operators.scoring import StanceModel
@@ -105,3 +106,53 @@ def test_fitted_models_score_a_stream_in_the_jvm(spark, tmp_dir):
     a = sorted(streamed.drop("retrieved_on").collect(), key=repr)
     b = sorted(batch.collect(), key=repr)
     assert len(a) == len(b) and a == b
+
+
+def _copy_without_last_commit(checkpoint, copy):
+    """What a stream finds that stopped after writing a batch and before recording it."""
+    shutil.copytree(checkpoint, copy)
+    done = sorted((int(n), n) for n in os.listdir(f"{copy}/commits") if n.isdigit())
+    for name in (done[-1][1], f".{done[-1][1]}.crc"):
+        if os.path.exists(f"{copy}/commits/{name}"):
+            os.remove(f"{copy}/commits/{name}")
+    return copy
+
+
+def test_readers_count_a_replayed_batch_once(spark, tmp_dir):
+    src, table = f"{tmp_dir}/src", f"{tmp_dir}/scored"
+    subs, regions = _tables(spark)
+    model = _model(spark)
+
+    def read():
+        daily = jobs.streaming_daily_sentiment(spark, table, f"{tmp_dir}/daily", f"{tmp_dir}/c2")
+        posts = jobs.streaming_submission_sentiment(spark, table, f"{tmp_dir}/posts", f"{tmp_dir}/c3")
+        return sorted(daily.collect()), sorted(posts.collect())
+
+    _drop_file(src, "a.json", _rows(0, 12))
+    jobs.streaming_score_comments(spark, src, subs, regions, model, table, f"{tmp_dir}/c1")
+    read()
+    again = _copy_without_last_commit(f"{tmp_dir}/c1", f"{tmp_dir}/c1-again")
+    jobs.streaming_score_comments(spark, src, subs, regions, model, table, again)
+    _drop_file(src, "b.json", [r | {"body": "bad bad"} for r in _rows(12, 9)])
+    scored = jobs.streaming_score_comments(spark, src, subs, regions, model, table, again)
+    assert read() == (
+        sorted(reports.sentiment_by_day(scored).collect()), sorted(reports.sentiment_by_submission(scored).collect())
+    )
+
+
+def test_keyed_table_stays_in_few_folders_and_survives_a_stop(spark, tmp_dir, monkeypatch):
+    table, want = f"{tmp_dir}/keyed", {}
+    assert all(len(jobs._folders(table, n)) <= 7 * 4 for n in range(1, 4096)) and len(jobs._folders(table, 1000)) == 13
+    monkeypatch.setattr(jobs, "FAN_IN", 3)
+    for batch in range(19):
+        rows = [(k, batch) for k in range(batch % 5, 20, 4)]
+        want |= dict(rows)
+        changes = spark.createDataFrame(rows, "k int, v int").coalesce(1)
+        if batch in (8, 13):  # stopped while its folder was written; the batch comes again
+            changes.write.parquet(f"{table}/_writing-stopped{batch}")
+        jobs.write_changes(table, batch, changes, "k")
+        jobs.write_changes(table, batch, spark.createDataFrame([(0, -1)], "k int, v int"), "k")
+    found = jobs.read_keyed_table(spark, table, "k")
+    assert dict(map(tuple, found.collect())) == want
+    folders = {os.path.basename(os.path.dirname(f)) for f in found.inputFiles()}
+    assert folders == {"upto-19", "upto-18", "upto-9"}
