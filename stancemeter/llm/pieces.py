@@ -13,9 +13,9 @@ Documents are put together in blocks: a block gets the ids of its own words by a
 join, and the most common words by a broadcast.
 
 Path scores are sums of log-probabilities, as in a unigram model.  A BPE model's file
-holds ranks instead of probabilities, so its pieces are scored by Zipf's law.
-Its encodings are then the likeliest ones, not those of its merge order, and
-decode to the same text.
+holds ranks instead of probabilities.  There the path with the fewest pieces wins, and of
+those the one whose pieces were merged first.  That is what merging gives for most
+words, but not for all; both decode to the same text.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +38,10 @@ BLOCK_CHARS = 8 << 20  # text put together in one task, about
 LATTICE_WORDS = 40_000  # words whose edges one task groups, about, so that they fit its memory
 UNKNOWN_PENALTY = 10.0
 
+# An edge is one number: where it stops and starts, its cost in steps of a common unit, and its piece.
+START_BITS, COST_BITS, ID_BITS = 7, 25, 24
+FIRST_UNKNOWN = 1 << 23  # from here on an id says at which place a character without a piece stands
+
 # Digits, signs and punctuation, but no space; ranges that Java and Python read alike.
 _SIGNS = r"\x00-\x1F\x21-\x40\x5B-\x60\x7B-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\u2000-\u206F"
 _WORD = rf" *[^ {_SIGNS}]+| *[{_SIGNS}]+| +"
@@ -48,7 +50,7 @@ _SPACED = r" *[^ ]+| +"  # for models with pieces that mix letters and signs
 
 @dataclass
 class PieceModel:
-    """The pieces with their log-probabilities, and the ids of the 256 bytes."""
+    """The pieces with their scores, which add up along a path, and the ids of the 256 bytes."""
 
     pieces: list[tuple[str, int, float]]
     byte_ids: list[int]
@@ -69,7 +71,7 @@ def read_model(path: str) -> PieceModel:
     scores = {i: model.get_score(i) for i in plain}
     ranked = all(s == int(s) for s in scores.values())
     # Runs of spaces have a score far below all ranks; they count as the last rank.
-    pieces = [(names[i], i, -log(2 - max(s, -len(names))) if ranked else s) for i, s in scores.items()]
+    pieces = [(names[i], i, -1 + 1e-6 * max(s, -len(names)) if ranked else s) for i, s in scores.items()]
     texts = [b"" if s else n.replace(MARK, " ").encode() for n, s in zip(names, special)]
     for value, i in enumerate(byte_ids):
         texts[i] = bytes([value])
@@ -105,49 +107,72 @@ def _long_word_ids(
     return [i for ids in reversed(path) for i in ids]
 
 
-def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """word, ids for a table of distinct words, each with the spaces before it."""
-    spark = words.sparkSession
-    table = spark.createDataFrame(model.pieces, "piece string, id int, score double")
-    longest = max(len(p) for p, _, _ in model.pieces)
-    unknown = min(s for _, _, s in model.pieces) - UNKNOWN_PENALTY
-    short = words.where(F.length("word") <= LONG_WORD).select("word", F.translate("word", " ", MARK).alias("marked"))
-    edges = short.select("word", "marked", F.explode(F.sequence(F.lit(0), F.length("marked") - 1)).alias("start"))
+def _short_word_ids(words: DataFrame, model: PieceModel, longest: int, unknown: float) -> DataFrame:
+    """word, ids by joins: edges are looked up, grouped by word and folded into the cheapest path."""
+    highest = max(s for _, _, s in model.pieces)
+    # Scores are logarithms, 0 at most; a model with higher ones counts costs from its best.
+    base = max(highest, 0.0)
+    unit = (base - unknown) / ((1 << COST_BITS) - 1)
+    table = words.sparkSession.createDataFrame(
+        [(p, (round((base - s) / unit) << ID_BITS) + i) for p, i, s in model.pieces], "piece string, priced long"
+    )
+    unmatched = (round((base - unknown) / unit) << ID_BITS) + FIRST_UNKNOWN
+    places = words.select("word", F.translate("word", " ", MARK).alias("marked"))
+    starts = places.select("word", "marked", F.explode(F.sequence(F.lit(0), F.length("marked") - 1)).alias("start"))
     stops = F.sequence(F.col("start") + 1, F.least(F.length("marked"), F.col("start") + longest))
-    edges = edges.select("*", F.explode(stops).alias("stop"))
+    edges = starts.select("word", "marked", "start", F.explode(stops).alias("stop"))
     piece = F.substring("marked", F.col("start") + 1, F.col("stop") - F.col("start"))
     edges = edges.select("word", "start", "stop", piece.alias("piece"))
     # The piece table is as large as the vocabulary, whatever the corpus.
-    edges = edges.join(F.broadcast(table), "piece", "left").where("id is not null or stop = start + 1")
-    raw = F.hex(F.encode("piece", "UTF-8"))
-    byte_ids = F.array(*map(F.lit, model.byte_ids))
-    as_bytes = F.transform(
-        F.sequence(F.lit(0), F.octet_length("piece") - 1),
-        lambda i: F.get(byte_ids, F.conv(F.substring(raw, i * 2 + 1, F.lit(2)), 16, 10).cast("int")),
-    )
-    edge = F.struct(
-        "stop",
-        "start",
-        F.coalesce("score", F.lit(unknown)).alias("score"),
-        F.when(F.col("id").isNotNull(), F.array("id")).otherwise(as_bytes).alias("ids"),
-    )
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    begin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
+    edges = edges.join(F.broadcast(table), "piece", "left").where("priced is not null or stop = start + 1")
+    place = F.shiftleft(F.col("stop").cast("long"), START_BITS) + F.col("start")
+    edge = F.shiftleft(place, COST_BITS + ID_BITS) + F.coalesce("priced", F.lit(unmatched) + F.col("start"))
+    lattice = edges.select("word", edge.alias("edge")).groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
     def extend(best: Column, e: Column) -> Column:
-        """``best`` has the best path to each position; edges come in the order of their stops."""
-        before = F.get(best, e["start"])
-        path = F.struct((before["score"] + e["score"]).alias("score"), F.concat(before["ids"], e["ids"]).alias("ids"))
-        new = F.size(best) == e["stop"]
-        better = path["score"] > F.get(best, e["stop"])["score"]
-        return (
-            F.when(new, F.concat(best, F.array(path)))
-            .when(better, F.concat(F.slice(best, F.lit(1), e["stop"]), F.array(path)))
-            .otherwise(best)
-        )
-
-    paths = lattice.select("word", F.aggregate("edges", begin, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
-    shared = spark.sparkContext.broadcast(model)
+        """``best`` has for each position the cheapest way there: its cost, where its last edge starts, and the piece.
+
+        Edges come in the order of their stops.
+        """
+        start = F.shiftright(e, COST_BITS + ID_BITS).bitwiseAND((1 << START_BITS) - 1).cast("int")
+        own_cost = F.shiftright(e, ID_BITS).bitwiseAND((1 << COST_BITS) - 1)
+        cost = F.shiftright(F.get(best, start), START_BITS + ID_BITS) + own_cost
+        way = F.shiftleft(F.shiftleft(cost, START_BITS) + start, ID_BITS) + e.bitwiseAND((1 << ID_BITS) - 1)
+        stop = F.shiftright(e, START_BITS + COST_BITS + ID_BITS).cast("int")
+        # There may be no way to the stop yet; nulls don't count as least.
+        return F.concat(F.slice(best, F.lit(1), stop), F.array(F.least(way, F.get(best, stop))))
+
+    ways = lattice.select("word", F.aggregate("edges", F.array(F.lit(0).cast("long")), extend).alias("ways"))
+
+    def step_back(path: Column, position: Column) -> Column:
+        """``path`` has the position reached so far and the pieces after it."""
+        way = F.get("ways", position)
+        start = F.shiftright(way, ID_BITS).bitwiseAND((1 << START_BITS) - 1).cast("int")
+        piece_id = way.bitwiseAND((1 << ID_BITS) - 1).cast("int")
+        moved = F.struct(start.alias("at"), F.concat(F.array(piece_id), path["ids"]).alias("ids"))
+        return F.when(path["at"] == position, moved).otherwise(path)
+
+    last = F.size("ways") - 1
+    end = F.struct(last.alias("at"), F.array().cast("array<int>").alias("ids"))
+    paths = ways.select("word", F.aggregate(F.sequence(last, F.lit(1), F.lit(-1)), end, step_back)["ids"].alias("ids"))
+    byte_ids = F.array(*map(F.lit, model.byte_ids))
+
+    def spelled(i: Column) -> Column:
+        """The bytes of the character at a place that has no piece; any other id is itself."""
+        raw = F.hex(F.encode(F.substring(F.translate("word", " ", MARK), i - FIRST_UNKNOWN + 1, F.lit(1)), "UTF-8"))
+        each = F.sequence(F.lit(1), F.length(raw) - 1, F.lit(2))
+        own = F.transform(each, lambda k: F.get(byte_ids, F.conv(F.substring(raw, k, F.lit(2)), 16, 10).cast("int")))
+        return F.when(i < FIRST_UNKNOWN, F.array(i)).otherwise(own)
+
+    known = F.array_max("ids") < FIRST_UNKNOWN
+    return paths.select("word", F.when(known, F.col("ids")).otherwise(F.flatten(F.transform("ids", spelled))).alias("ids"))
+
+
+def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
+    """word, ids for a table of distinct words, each with the spaces before it."""
+    longest = max(len(p) for p, _, _ in model.pieces)
+    unknown = min(s for _, _, s in model.pieces) - UNKNOWN_PENALTY
+    shared = words.sparkSession.sparkContext.broadcast(model)
 
     def encode_long(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = {piece: (i, score) for piece, i, score in shared.value.pieces}
@@ -155,8 +180,18 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
             ids = [_long_word_ids(word, known, shared.value.byte_ids, longest, unknown) for word in rows["word"]]
             yield pd.DataFrame({"word": rows["word"], "ids": ids})
 
+    short = _short_word_ids(words.where(F.length("word") <= LONG_WORD), model, longest, unknown)
     long = words.where(F.length("word") > LONG_WORD).select("word")
-    return paths.union(long.mapInPandas(encode_long, "word string, ids array<int>"))
+    return short.union(long.mapInPandas(encode_long, "word string, ids array<int>"))
+
+
+def _packed(rows: pd.DataFrame) -> dict[str, bytes]:
+    """Each word's ids as bytes, converted all at once."""
+    if not len(rows):
+        return {}
+    ends = np.cumsum(rows["ids"].str.len().to_numpy()) * 4
+    data = np.concatenate(rows["ids"].to_numpy()).astype("<i4").tobytes()
+    return {word: data[a:b] for word, a, b in zip(rows["word"], [0, *ends.tolist()], ends.tolist())}
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -170,20 +205,18 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    counts = texts.select(F.explode(_words(F.col("text"), model)).alias("word")).groupBy("word").count()
-    counts = stored(counts, "words")
+    each = texts.select(F.col("block").alias("its_block"), F.explode(_words(F.col("text"), model)).alias("word"))
+    held = stored(each.groupBy("its_block", "word").count(), "words-of-blocks")
+    counts = stored(held.groupBy("word").agg(F.sum("count").alias("count")), "words")
     spread = counts.select("word").repartition(counts.count() // LATTICE_WORDS + 1, "word")
     words = stored(encode_words(spread, model), "encoded-words")
     common = counts.where(F.length("word") <= LONG_WORD).orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
     common = stored(common.select("word"), "common-words")
-    known = words.join(F.broadcast(common), "word").toPandas()
-    shared = spark.sparkContext.broadcast({w: np.array(i, "<i4").tobytes() for w, i in zip(known["word"], known["ids"])})
-    own = texts.select(F.col("block").alias("its_block"), F.explode(F.array_distinct(_words(F.col("text"), model))).alias("word"))
-    own = own.join(F.broadcast(common), "word", "left_anti").distinct().join(words, "word")
+    shared = spark.sparkContext.broadcast(_packed(words.join(F.broadcast(common), "word").toPandas()))
+    own = held.select("its_block", "word").join(F.broadcast(common), "word", "left_anti").join(words, "word")
 
     def assemble(rows: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
-        ids = {w: np.array(i, "<i4").tobytes() for w, i in zip(rare["word"], rare["ids"])}
-        common_ids, cut = shared.value, re.compile(pattern).findall
+        ids, common_ids, cut = _packed(rare), shared.value, re.compile(pattern).findall
         found = [
             b"".join([common_ids.get(w) or ids[w] for w in cut(" " + text.replace(MARK, " "))]) if text else b""
             for text in rows["text"]
