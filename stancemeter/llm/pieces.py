@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 import numpy as np
@@ -79,10 +80,10 @@ def read_model(path: str) -> PieceModel:
     return PieceModel(pieces, byte_ids, texts, _WORD if whole else _SPACED)
 
 
-def _words(text: Column, model: PieceModel) -> Column:
-    """The words of a text, which starts as if after a space; an empty text has none."""
-    spaced = F.when(text != "", F.concat(F.lit(" "), F.translate(text, MARK, " ")))
-    return F.regexp_extract_all(spaced, F.lit(model.word), F.lit(0))
+def _words(pattern: str):
+    """Cuts a text, which starts as if after a space, into words; an empty text has none."""
+    cut = re.compile(pattern).findall
+    return lambda text: cut(" " + text.replace(MARK, " ")) if text else []
 
 
 def _long_word_ids(
@@ -205,8 +206,16 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    each = texts.select(F.col("block").alias("its_block"), F.explode(_words(F.col("text"), model)).alias("word"))
-    held = stored(each.groupBy("its_block", "word").count(), "words-of-blocks")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = _words(pattern)
+        for rows in batches:
+            for block, own in rows.groupby("block")["text"]:
+                found = Counter(word for text in own for word in words(text))
+                yield pd.DataFrame({"its_block": block, "word": list(found), "count": list(found.values())})
+
+    each = texts.select("block", "text").mapInPandas(count, "its_block long, word string, count long")
+    held = stored(each.groupBy("its_block", "word").agg(F.sum("count").alias("count")), "words-of-blocks")
     counts = stored(held.groupBy("word").agg(F.sum("count").alias("count")), "words")
     spread = counts.select("word").repartition(counts.count() // LATTICE_WORDS + 1, "word")
     words = stored(encode_words(spread, model), "encoded-words")
@@ -216,11 +225,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     own = held.select("its_block", "word").join(F.broadcast(common), "word", "left_anti").join(words, "word")
 
     def assemble(rows: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
-        ids, common_ids, cut = _packed(rare), shared.value, re.compile(pattern).findall
-        found = [
-            b"".join([common_ids.get(w) or ids[w] for w in cut(" " + text.replace(MARK, " "))]) if text else b""
-            for text in rows["text"]
-        ]
+        ids, common_ids, words = _packed(rare), shared.value, _words(pattern)
+        found = [b"".join([common_ids.get(w) or ids[w] for w in words(text)]) for text in rows["text"]]
         return pd.DataFrame({"doc_id": rows["doc_id"], "ids": [np.frombuffer(x, "<i4") for x in found]})
 
     return texts.groupBy("block").cogroup(own.groupBy("its_block")).applyInPandas(assemble, "doc_id long, ids array<int>")

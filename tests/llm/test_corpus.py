@@ -119,6 +119,20 @@ def test_pieces_round_trip_and_are_the_likeliest(spark, tokenizer_dir):
         assert abs(sum(number[i] for i in row.ids) - best[-1]) < 1e-9
 
 
+def test_most_words_get_the_library_s_ids(spark, tokenizer_dir):
+    import sentencepiece
+
+    path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    library, model = sentencepiece.SentencePieceProcessor(model_file=path), pieces.read_model(path)
+    text = """Every committee that meets in the autumn publishes its recommendations before winter, and the ministry
+    answers them one by one. Some proposals are rejected because nobody estimated their costs; others return the next
+    year with better arguments, new signatures and a longer list of supporters from neighbouring towns."""
+    words = sorted(set(re.findall(r"[A-Za-z]+", text)))
+    rows = pieces.encode_words(spark.createDataFrame([(" " + w,) for w in words], "word string"), model).collect()
+    same = sum(list(r.ids) == library.encode(r.word.strip()) for r in rows)
+    assert len(rows) == len(words) and same >= 0.9 * len(words)
+
+
 def test_long_words_encode_like_short_ones(spark, tokenizer_dir, monkeypatch):
     model = pieces.read_model(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
     words = spark.createDataFrame([(w,) for w in (" représentation", "   中文\U0001f600x", "<<==>>", "a", "  ")], "word string")
