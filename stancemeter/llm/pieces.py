@@ -212,7 +212,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         for rows in batches:
             for block, own in rows.groupby("block")["text"]:
                 found = Counter(word for text in own for word in words(text))
-                yield pd.DataFrame({"its_block": block, "word": list(found), "count": list(found.values())})
+                yield pd.DataFrame({"its_block": block, "word": pd.Series(list(found), dtype=object), "count": list(found.values())})
 
     each = texts.select("block", "text").mapInPandas(count, "its_block long, word string, count long")
     held = stored(each.groupBy("its_block", "word").agg(F.sum("count").alias("count")), "words-of-blocks")
