@@ -11,12 +11,10 @@ import hashlib
 import json
 import re
 from collections.abc import Iterable
-
+from struct import pack
 from unicodedata import is_normalized
 
-import numpy as np
-
-MEMO_ENTRIES = 250_000  # words used lately, and as many before them, that a memo keeps
+MEMO_ENTRIES = 350_000  # words used lately, and as many before them, that a memo keeps
 WORD_MARK = "▁"
 _PIECE = re.compile(r" *[^ ]+(?: +$)?")
 
@@ -102,7 +100,7 @@ class JsonEncoder:
         core = word[:len(word) - len(last)]
         lower = core.lower()
         # The library lower-cases each letter alone, but a sigma's form depends on its neighbours.
-        if not lower.isalpha() or "Σ" in core or not is_normalized("NFC", core):
+        if not lower.isalpha() or "Σ" in core or not (core.isascii() or is_normalized("NFC", core)):
             return None
         spelled = lower if lower.isascii() else "".join(map(self.letters.__getitem__, lower))
         return [token.id for token in self.model.model.tokenize(spelled)] + self.signs[last]
@@ -159,4 +157,5 @@ def count_memo(path: str, data: bytes) -> WordMemo:
 
 def id_memo(path: str, data: bytes, dtype: str) -> WordMemo:
     """A memo of ids as bytes of the given number type, kept while the process lives."""
-    return _memo(path, data, dtype, lambda ids: np.array(ids, dtype).tobytes())
+    kind = {"<u2": "H", "<u4": "I"}[dtype]
+    return _memo(path, data, dtype, lambda ids: pack(f"<{len(ids)}{kind}", *ids))
