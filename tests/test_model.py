@@ -197,3 +197,12 @@ def test_changed_model_saves_to_the_path_it_came_from(spark, tmp_dir):
     loaded.thresholds["positive"] = 0.4
     mdl.save_models(loaded, path)
     assert mdl.load_models(spark, path).thresholds["positive"] == 0.4
+
+
+def test_search_over_one_value_refits_like_a_single_fit(spark, sf01, tmp_dir):
+    model_jobs.cross_validate(spark, sf01, bundle_path=f"{tmp_dir}/bundle")
+    weights = mdl.load_models(spark, f"{tmp_dir}/bundle").weights.collect()
+    found = {(t, r.term): r[f"w_{t}"] for r in weights for t in ("positive", "negative")}
+    single = {(r.target, r.term): r.coefficient for r in model_jobs.fit_classifier(spark, sf01).collect()}
+    assert found.keys() == single.keys()
+    assert all(abs(found[k] - single[k]) <= 1e-6 + 1e-3 * abs(single[k]) for k in single)
