@@ -55,12 +55,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
+    """The rows of ``docs`` that stay, with all their columns, whatever their names.
+
+    Of each text one row stays, as ``exact_duplicates`` says; an empty table stays empty.
+    """
     key = F.concat_ws("/", "text_sha256", "doc_id")
     kept = exact_duplicates(docs).where("kept").select(key.alias("row_key"))
     digest = F.sha2(normalized(F.col("text")), 256)
-    keyed = docs.withColumn("row_key", F.concat_ws("/", digest, "doc_id"))
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    keyed = docs.select(F.struct("*").alias("row"), F.concat_ws("/", digest, "doc_id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -173,14 +173,17 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with the repeated lines cut out of its texts."""
+    """``docs`` with the repeated lines cut out of its texts; other columns, whatever their names, stay as they are.
+
+    Missing and empty texts stay, and a text of repeated lines alone becomes empty.
+    """
     found = repeated_lines(docs, least_words).where("n_dropped > 0").select(
         F.col("doc_id").alias("line_doc"), "dropped_lines"
     )
-    rows = docs.join(found, docs["doc_id"].eqNullSafe(found["line_doc"]), "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped_lines", i))
-    text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return rows.withColumn("text", text).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row")).join(found, F.expr("row.doc_id <=> line_doc"), "left")
+    kept = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("dropped_lines", i))
+    text = F.when(F.col("dropped_lines").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:

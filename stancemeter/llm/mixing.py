@@ -80,20 +80,42 @@ def mixed(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS, ep
     return placed.select("doc_id", "size", "source", "source_size", "target", taken.alias("taken"), "key")
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Number rows of the same id and text from 0.
+
+    Rows that are equal throughout are counted where they are read, so many of them are one row in the shuffle.
+    """
+    same = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("mix_key", "its_source").orderBy(F.xxhash64("row")).rowsBetween(Window.unboundedPreceding, -1)
+    first = same.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    each = F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1))
+    return first.select(*rows.columns, each.alias("copy"))
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix with the columns of ``docs``: repeats as rows of their own.
 
     The one document at which a source's budget ends keeps its first words;
-    its n_chars is counted anew.
+    its n_chars is counted anew.  Of rows that repeat id and text each takes its
+    own part.  Columns may have any names.
     """
     text, source = F.col("row.text"), F.col("row.source")
     key = F.xxhash64(F.lit(options.get("seed", 7)), "row.doc_id", text)
     whole_rows = docs.select(F.struct("*").alias("row")).withColumn("mix_key", key)
-    share = mixed(docs, **options).where("taken > 0")
-    share = share.groupBy(F.col("key").alias("its_key"), F.col("source").alias("its_source")).agg(
-        F.max("taken").alias("taken"), F.max("size").alias("size")
+    share = mixed(docs, **options).groupBy(F.col("key").alias("its_key"), F.col("source").alias("its_source")).agg(
+        F.sum("taken").alias("total"), F.min("taken").alias("least"), F.max("size").alias("size"),
+        F.count(F.lit(1)).alias("copies"),
     )
+    share = stored(share.where("total > 0"), "shares")
     rows = whole_rows.join(share, (F.col("mix_key") == F.col("its_key")) & source.eqNullSafe(F.col("its_source")))
+    copy = F.lit(0)
+    if not share.where("copies > 1").isEmpty():
+        rows = rows.where("copies = 1").withColumn("copy", F.lit(0).cast("long")).union(_numbered(rows.where("copies > 1")))
+        copy = F.col("copy")
+    # Copies follow each other in the order of the source: the first ones take more.
+    whole = F.floor(F.col("least") / F.col("size")) * F.col("size")
+    rest = F.col("total") - F.col("copies") * whole - copy * F.col("size")
+    rows = rows.withColumn("taken", whole + F.greatest(F.lit(0), F.least("size", rest)))
     times = F.floor(F.col("taken") / F.col("size"))
     part = F.col("taken") - times * F.col("size")
     amounts = F.filter(F.concat(F.array_repeat("size", times.cast("int")), F.array(part)), lambda n: n > 0)

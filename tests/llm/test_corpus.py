@@ -316,3 +316,40 @@ def test_word_hashes_follow_words_alone():
     assert a[2] == b[0] and a[0] == a[3] == b[1] and len(set(a.tolist())) == 3
     text = "word " * 300_000
     assert len(word_hashes(text)) == len(re.findall("word", text)) and len(set(word_hashes(text)[:, 0].tolist())) == 1
+
+
+def test_columns_of_any_name_survive(spark):
+    schema = "doc_id long, text string, source string, row_key string, dropped_lines string, toxicity string, copy string"
+    rows = [(1, "one two three four five six\nb", "s", "k", "d", "t", "c"), (2, "one two three four five six\nc", "s", "k", "d", "t", "c")]
+    docs = spark.createDataFrame(rows + [(3, rows[0][1], "s", "k", "d", "t", "c")], schema)
+    for kept in (exact.without_exact_duplicates(docs), lines.without_repeated_lines(docs), mixing.mixed_documents(docs)):
+        assert kept.columns == docs.columns
+        assert {tuple(r)[3:] for r in kept.collect()} == {("k", "d", "t", "c")}
+
+
+def test_repeated_rows_add_up_to_the_target(spark):
+    rows = [(1, "w " * 110, "en", "a", 220, "x")] * 20 + [(2, "v " * 110, "en", "a", 220, "x"), (3, "u " * 1000, "en", "b", 2000, "x")]
+    docs = spark.createDataFrame(rows, DOCS)
+    for seed in range(3):
+        written = mixing.mixed_documents(docs, seed=seed)
+        words = {"a": 0, "b": 0}
+        for r in written.collect():
+            words[r.source] += len(r.text.split())
+        targets = {r.source: round(r.target) for r in mixing.mixed(docs, seed=seed).collect()}
+        assert words == targets
+
+
+def test_pipeline_on_odd_and_empty_tables(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up documents; every eleventh one is labelled toxic.
+    rng = random.Random(2)
+    texts = ODD_TEXTS + [sentence(rng, 30) + (" vile" * 5 if i % 11 == 0 else "") for i in range(60)]
+    labels = [(i, 1, int(i % 11 == 10)) for i in range(10, 70)] + [(None, None, None)]
+    for name, rows in (("odd", len(texts)), ("empty", 0)):
+        folder = str(tmp_path / name)
+        make_docs(spark, texts).drop("size").limit(rows).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").limit(rows).write.parquet(f"{folder}/labels.parquet")
+        found = corpus_pipeline.run(spark, folder)
+        assert found.columns == ["doc_id", "n_pieces", "ids", "text_sha256"]
+        assert (found.count() > 0) == (rows > 0)
