@@ -110,27 +110,28 @@ def register_sql(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
 # The state report as SQL over the registered views and a term_weights view
 # (term, w_positive, w_negative) with the two intercepts and thresholds bound
 # in.  Copies of a snapshot share (id, retrieved_on) and are scored once; the
-# copy count weights them back into the shares.
+# copy count weights them back into the shares.  Comments are scored before they
+# meet their posts, so no body is shuffled.
 STATE_REPORT_SQL = """
 WITH ctx AS (
-  SELECT c.id, c.retrieved_on, c.author_flair_text AS flair, parser(c.body) AS features
-  FROM comments c JOIN submissions s ON strip_t3(c.link_id) = s.id
+  SELECT c.id, c.retrieved_on, c.link_id, c.author_flair_text AS flair, parser(c.body) AS features
+  FROM comments c
   WHERE c.body IS NOT NULL AND NOT startswith(c.body, '&gt;') AND NOT contains(c.body, '/s')),
 terms AS (
-  SELECT id, retrieved_on, flair, pos, term FROM ctx LATERAL VIEW OUTER posexplode(features) t AS pos, term),
+  SELECT id, retrieved_on, link_id, flair, pos, term FROM ctx LATERAL VIEW OUTER posexplode(features) t AS pos, term),
 summed AS (
-  SELECT id, retrieved_on, flair,
+  SELECT id, retrieved_on, link_id, flair,
     sum(coalesce(w.w_positive, 0D)) AS sp, sum(coalesce(w.w_negative, 0D)) AS sn,
     sum(CASE WHEN pos = 0 THEN 1 ELSE 0 END) AS copies
   FROM terms LEFT JOIN term_weights w USING (term)
-  GROUP BY id, retrieved_on, flair),
+  GROUP BY id, retrieved_on, link_id, flair),
 flagged AS (
   SELECT CASE WHEN flair IN (SELECT name FROM state_regions WHERE kind IN ('state', 'district'))
               THEN flair ELSE 'not_state' END AS state,
     copies,
     CAST(1D / (1D + exp(-(sp / copies + {ip}))) > {tp} AS INT) AS pos_flag,
     CAST(1D / (1D + exp(-(sn / copies + {in_}))) > {tn} AS INT) AS neg_flag
-  FROM summed)
+  FROM summed JOIN submissions s ON strip_t3(summed.link_id) = s.id)
 SELECT state, sum(pos_flag * copies) / sum(copies) AS pos_prob, sum(neg_flag * copies) / sum(copies) AS neg_prob
 FROM flagged WHERE state <> 'not_state' GROUP BY state
 """
