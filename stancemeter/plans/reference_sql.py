@@ -101,7 +101,7 @@ rep_score AS (
 scored AS (
   SELECT r.id AS comment_id, r.submission_id, r.created_utc AS created_time,
     DATE '1970-01-01' + CAST(floor(r.created_utc / 86400) AS INTEGER) AS date,
-    r.score AS c_score, r.s_score, r.author_flair_text AS com_state, r.retrieved_on, r.community,
+    r.score AS c_score, r.s_score, r.author_flair_text AS com_state, r.retrieved_on, r.community, r.author,
     CASE WHEN r.author_flair_text IN (SELECT name FROM state_regions WHERE kind IN ('state', 'district'))
          THEN r.author_flair_text ELSE 'not_state' END AS state,
     1.0 / (1.0 + exp(-(x.sp - 1.25))) AS p_pos,
@@ -447,3 +447,69 @@ sums AS (
 SELECT target, threshold, flagged, hits, hits / nullif(flagged, 0)::DOUBLE AS precision,
   hits / nullif(ones, 0)::DOUBLE AS recall
 FROM sums"""
+
+_WILSON = """
+  CASE WHEN {p} = 0 THEN 0 ELSE ({p} + 3.8416 / (2 * n) - 1.96 * sqrt({p} * (1 - {p}) / n + 3.8416 / (4 * n * n)))
+    / (1 + 3.8416 / n) END AS {name}_low,
+  CASE WHEN {p} = 1 THEN 1 ELSE ({p} + 3.8416 / (2 * n) + 1.96 * sqrt({p} * (1 - {p}) / n + 3.8416 / (4 * n * n)))
+    / (1 + 3.8416 / n) END AS {name}_high"""
+
+STATE_SHARES_BY_AUTHOR_SQL = _SCORED + f""",
+voices AS (
+  SELECT state, author, count(*) AS k, avg(pos_flag) AS p, avg(neg_flag) AS q
+  FROM flagged WHERE state <> 'not_state' AND author <> '[deleted]' GROUP BY state, author),
+states AS (
+  SELECT state, CAST(sum(k) AS BIGINT) AS comments, count(*) AS authors, count(*)::DOUBLE AS n, avg(p) AS p, avg(q) AS q
+  FROM voices GROUP BY state)
+SELECT state, comments, authors, p AS pos_share, {_WILSON.format(p="p", name="pos")},
+  q AS neg_share, {_WILSON.format(p="q", name="neg")}
+FROM states"""
+
+WEEKLY_OPINION_SHIFT_SQL = _SCORED + """,
+cases AS (
+  SELECT 'positive' AS target, CAST(date_trunc('week', date) AS DATE) AS week, author, pos_flag AS flag FROM flagged
+  UNION ALL
+  SELECT 'negative', CAST(date_trunc('week', date) AS DATE), author, neg_flag FROM flagged),
+voices AS (SELECT target, week, author, avg(flag) AS own FROM cases WHERE author <> '[deleted]' GROUP BY ALL),
+returning_voices AS (
+  SELECT n.target, n.week, count(*) AS people, avg(b.own) AS earlier, avg(n.own) AS now_share
+  FROM voices n JOIN voices b ON n.target = b.target AND n.author = b.author AND n.week = b.week + 7 GROUP BY ALL),
+weeks AS (SELECT target, week, count(*) AS comments, avg(flag) AS share FROM cases GROUP BY ALL)
+SELECT target, week, comments, share, coalesce(people, 0) AS returning_authors,
+  earlier AS returning_before, now_share AS returning_now
+FROM weeks LEFT JOIN returning_voices USING (target, week)"""
+
+DAILY_SURGING_TERMS_SQL = "WITH " + _text_ctes(
+    """(SELECT DISTINCT c.id, c.body, DATE '1970-01-01' + CAST(floor(c.created_utc / 86400) AS INTEGER) AS date
+   FROM comments c JOIN (SELECT id, max(retrieved_on) AS retrieved_on FROM comments GROUP BY id) m USING (id, retrieved_on)
+   WHERE c.body NOT IN ('[deleted]', '[removed]'))""", "day") + """,
+day_terms AS (SELECT DISTINCT id, date, unnest(features) AS term FROM day_feat),
+held AS (SELECT date, term, count(*) AS comments FROM day_terms WHERE term <> '' GROUP BY ALL),
+days AS (SELECT date, count(*) AS n FROM day_feat GROUP BY date),
+spans AS (
+  SELECT d.date, d.n, CAST(sum(b.n) AS BIGINT) AS n_before
+  FROM days d JOIN days b ON b.date BETWEEN d.date - 7 AND d.date - 1 GROUP BY d.date, d.n),
+earlier AS (
+  SELECT h.date, h.term, sum(b.comments) AS comments
+  FROM held h JOIN held b ON h.term = b.term AND b.date BETWEEN h.date - 7 AND h.date - 1 GROUP BY ALL),
+judged AS (
+  SELECT h.date, h.term, h.comments, s.n * (coalesce(e.comments, 0)::DOUBLE / s.n_before) AS expected
+  FROM held h JOIN spans s USING (date) LEFT JOIN earlier e USING (date, term)),
+surges AS (SELECT *, round((comments - expected) / sqrt(expected + 1), 6) AS surge FROM judged)
+SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY surge DESC, term) AS INTEGER) AS rank,
+  term, comments, expected, surge
+FROM surges QUALIFY rank <= 20"""
+
+# A post's text stands where a comment's body would.
+POST_AND_COMMENT_STANCE_SQL = _SCORED + "," + _text_ctes(
+    """(SELECT id, title || ' ' || CASE WHEN selftext IS NULL OR selftext IN ('[deleted]', '[removed]') THEN '' ELSE selftext END
+     AS body FROM submissions)""", "post") + """,
+post_terms AS (SELECT id, unnest(features) AS term FROM post_feat),
+post_score AS (
+  SELECT id, 1.0 / (1.0 + exp(1.25 - sum(coalesce(w_pos, 0)))) AS p_pos, 1.0 / (1.0 + exp(1.25 - sum(coalesce(w_neg, 0)))) AS p_neg
+  FROM post_terms LEFT JOIN weights USING (term) GROUP BY id),
+replies AS (
+  SELECT submission_id AS id, count(*) AS comments, avg(pos_flag) AS pos, avg(neg_flag) AS neg FROM flagged GROUP BY submission_id)
+SELECT id AS submission_id, p_pos, p_neg, CAST(p_pos > 0.2 AS INTEGER) AS pos_flag, CAST(p_neg > 0.25 AS INTEGER) AS neg_flag,
+  coalesce(comments, 0) AS comments, pos AS comments_pos_prob, neg AS comments_neg_prob
+FROM post_score LEFT JOIN replies USING (id)"""

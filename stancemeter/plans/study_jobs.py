@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -217,3 +218,49 @@ def vote_feature_trial(spark: SparkSession, folder: str) -> DataFrame:
     return trial_of_vote_features(
         inputs.comments(spark, folder), inputs.submissions(spark, folder), inputs.labels(spark, folder)
     )
+
+
+def label_doubts(
+    comments: DataFrame,
+    labels: DataFrame,
+    reg_param: float = 1.0,
+    max_iter: int = 100,
+    folds: int = 5,
+    seed: int = 7,
+    min_df: int = feat.MIN_DOC_FREQ,
+) -> DataFrame:
+    """target, label, rank, id, held_out: every hand label, most doubtful first.
+
+    Per target the labelled comments are dealt into ``folds`` by id, and each gets its
+    probability from a model fitted on the other folds.  held_out is NULL where those
+    lack a class, or no term is frequent enough.
+    """
+    spark = comments.sparkSession
+    work_root(spark)
+    table = inputs.labelled_training_table(comments, labels).select("id", "features", *TARGETS)
+    vocabulary = [r.term for r in feat.fit_vocabulary(table, min_df=min_df).orderBy("rank").select("term").collect()]
+    vectors = mdl.vectorize(table, vocabulary).drop("features") if vocabulary else table.drop("features")
+    dealt = {t: F.floor(mdl.uniform(seed, "fold", F.lit(t), F.col("id")) * folds).cast("int").alias(f"{t}_fold") for t in TARGETS}
+    vectors = vectors.select("*", *dealt.values()).checkpoint()
+
+    def judge(task: tuple[str, int]) -> DataFrame:
+        target, fold = task
+        own = vectors.withColumnRenamed(target, "label").withColumnRenamed(f"{target}_fold", "fold")
+        learning = own.where(F.col("fold") != fold)
+        rows, ones = learning.agg(F.count(F.lit(1)), F.sum("label")).first()
+        held = own.where(F.col("fold") == fold)
+        if vocabulary and rows and 0 < ones < rows:
+            learning = mdl.balance_training_rows(learning.select("label", "x"), rows).persist()
+            held = mdl.probability(mdl.fit_classifier(learning, reg_param, max_iter), held, out="held_out")
+            learning.unpersist()
+        else:
+            held = held.withColumn("held_out", F.lit(None).cast("double"))
+        return held.select(F.lit(target).alias("target"), "id", "label", "held_out")
+
+    parts = _at_once(judge, [(t, fold) for t in TARGETS for fold in range(folds)])
+    return evidence.doubtful_labels(reduce(DataFrame.union, parts))
+
+
+def suspect_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The hand labels that are probably wrong: those that models which never saw the comment contradict."""
+    return label_doubts(inputs.comments(spark, folder), inputs.labels(spark, folder))

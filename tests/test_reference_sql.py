@@ -3,7 +3,7 @@
 import pytest
 
 from table_helpers import as_multiset, duck_views
-from stancemeter.plans import io_jobs, model_jobs, report_jobs, study_jobs, text_jobs
+from stancemeter.plans import io_jobs, model_jobs, opinion_jobs, report_jobs, study_jobs, text_jobs
 from stancemeter.plans import reference_sql as sql
 
 CASES = [
@@ -61,6 +61,10 @@ CASES = [
     ("decisive_terms", study_jobs.decisive_terms, sql.DECISIVE_TERMS_SQL),
     ("comments_to_label", study_jobs.comments_to_label, sql.LABELLING_QUEUES_SQL),
     ("threshold_tradeoffs", study_jobs.threshold_tradeoffs, sql.THRESHOLD_TRADEOFFS_SQL),
+    ("state_shares_by_author", opinion_jobs.state_shares_by_author, sql.STATE_SHARES_BY_AUTHOR_SQL),
+    ("weekly_opinion_shift", opinion_jobs.weekly_opinion_shift, sql.WEEKLY_OPINION_SHIFT_SQL),
+    ("daily_surging_terms", opinion_jobs.daily_surging_terms, sql.DAILY_SURGING_TERMS_SQL),
+    ("post_and_comment_stance", opinion_jobs.post_and_comment_stance, sql.POST_AND_COMMENT_STANCE_SQL),
 ]
 
 
