@@ -39,8 +39,11 @@ BLOCK_CHARS = 8 << 20  # text put together in one task, about
 LATTICE_WORDS = 40_000  # words whose edges one task groups, about, so that they fit its memory
 UNKNOWN_PENALTY = 10.0
 
-# An edge is one number: where it stops and starts, its cost in steps of a common unit, and its piece.
+# An edge is one number: where it stops, its cost in steps of a common unit, where it starts, and its piece.
+# A way to a position is the same without the stop, with the cost of the whole way.
 START_BITS, COST_BITS, ID_BITS = 7, 25, 24
+COST_AT = START_BITS + ID_BITS
+STOP_AT = COST_BITS + COST_AT
 FIRST_UNKNOWN = 1 << 23  # from here on an id says at which place a character without a piece stands
 
 # Digits, signs and punctuation, but no space; ranges that Java and Python read alike.
@@ -115,9 +118,9 @@ def _short_word_ids(words: DataFrame, model: PieceModel, longest: int, unknown:
     base = max(highest, 0.0)
     unit = (base - unknown) / ((1 << COST_BITS) - 1)
     table = words.sparkSession.createDataFrame(
-        [(p, (round((base - s) / unit) << ID_BITS) + i) for p, i, s in model.pieces], "piece string, priced long"
+        [(p, (round((base - s) / unit) << COST_AT) + i) for p, i, s in model.pieces], "piece string, priced long"
     )
-    unmatched = (round((base - unknown) / unit) << ID_BITS) + FIRST_UNKNOWN
+    unmatched = (round((base - unknown) / unit) << COST_AT) + FIRST_UNKNOWN
     places = words.select("word", F.translate("word", " ", MARK).alias("marked"))
     starts = places.select("word", "marked", F.explode(F.sequence(F.lit(0), F.length("marked") - 1)).alias("start"))
     stops = F.sequence(F.col("start") + 1, F.least(F.length("marked"), F.col("start") + longest))
@@ -126,20 +129,16 @@ def _short_word_ids(words: DataFrame, model: PieceModel, longest: int, unknown:
     edges = edges.select("word", "start", "stop", piece.alias("piece"))
     # The piece table is as large as the vocabulary, whatever the corpus.
     edges = edges.join(F.broadcast(table), "piece", "left").where("priced is not null or stop = start + 1")
-    place = F.shiftleft(F.col("stop").cast("long"), START_BITS) + F.col("start")
-    edge = F.shiftleft(place, COST_BITS + ID_BITS) + F.coalesce("priced", F.lit(unmatched) + F.col("start"))
+    place = F.shiftleft(F.col("stop").cast("long"), STOP_AT) + F.shiftleft(F.col("start").cast("long"), ID_BITS)
+    edge = place + F.coalesce("priced", F.lit(unmatched) + F.col("start"))
     lattice = edges.select("word", edge.alias("edge")).groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
     def extend(best: Column, e: Column) -> Column:
-        """``best`` has for each position the cheapest way there: its cost, where its last edge starts, and the piece.
-
-        Edges come in the order of their stops.
-        """
-        start = F.shiftright(e, COST_BITS + ID_BITS).bitwiseAND((1 << START_BITS) - 1).cast("int")
-        own_cost = F.shiftright(e, ID_BITS).bitwiseAND((1 << COST_BITS) - 1)
-        cost = F.shiftright(F.get(best, start), START_BITS + ID_BITS) + own_cost
-        way = F.shiftleft(F.shiftleft(cost, START_BITS) + start, ID_BITS) + e.bitwiseAND((1 << ID_BITS) - 1)
-        stop = F.shiftright(e, START_BITS + COST_BITS + ID_BITS).cast("int")
+        """``best`` has for each position the cheapest way there.  Edges come in the order of their stops."""
+        start = F.shiftright(e, ID_BITS).bitwiseAND((1 << START_BITS) - 1).cast("int")
+        cost_so_far = F.get(best, start).bitwiseAND(-1 << COST_AT)
+        way = cost_so_far + e.bitwiseAND((1 << STOP_AT) - 1)
+        stop = F.shiftright(e, STOP_AT).cast("int")
         # There may be no way to the stop yet; nulls don't count as least.
         return F.concat(F.slice(best, F.lit(1), stop), F.array(F.least(way, F.get(best, stop))))
 
