@@ -115,3 +115,11 @@ def test_sql_functions(spark):
     ).first()
     assert row.bag == ["a b", "a_b", "", "a", "b", "a_b", ""]
     assert row.none is None and row.post == "abc" and row.empty == "" and row.missing is None
+
+
+def test_each_character_is_a_word_a_break_or_white_space(spark):
+    codes = [c for c in range(1, 0x3100) if chr(c).lower() == chr(c)] + [0xFFFD, 0x1F600]
+    rows = spark.createDataFrame([(c, f"a{chr(c)}b") for c in codes], "code int, body string")
+    found = {r.code: r.tokens for r in T.tokenize(rows).collect()}
+    # Inner punctuation is part of a word.
+    assert found == {c: f"a{chr(c)}b".split() for c in codes}
