@@ -243,3 +243,11 @@ def test_sample_depends_on_the_seed_and_the_files_alone(spark, tmp_dir):
         assert drawn() == first and 250 < len(first) < 550
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_weight_scoring_is_a_map_without_a_shuffle(spark):
+    weights = spark.createDataFrame([("a", 1.0, -1.0)], "term string, w_positive double, w_negative double")
+    bags = spark.createDataFrame([("x", ["a"])], "id string, features array<string>")
+    scored = score_comments(bags, StanceModel(["a"], weights, {"positive": 0.0, "negative": 0.0}), key=("id",))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Generate" not in plan
