@@ -206,3 +206,13 @@ def test_search_over_one_value_refits_like_a_single_fit(spark, sf01, tmp_dir):
     single = {(r.target, r.term): r.coefficient for r in model_jobs.fit_classifier(spark, sf01).collect()}
     assert found.keys() == single.keys()
     assert all(abs(found[k] - single[k]) <= 1e-6 + 1e-3 * abs(single[k]) for k in single)
+
+
+def test_training_vectors_lie_in_partitions_whose_gradients_add_up_on_executors(spark):
+    sizes = {mdl.training_partitions(spark, rows) for rows in (0, 10_000, 100_000, 300_000, 2_000_000)}
+    assert sizes <= set(mdl.AGGREGATION_DEPTH) and 1 in sizes and len(sizes) > 1
+
+
+def test_vectors_do_not_describe_each_term(spark):
+    bags = spark.createDataFrame([(["a", "b"],)], "features array<string>")
+    assert mdl.vectorize(bags, ["a", "b"]).schema["x"].metadata == {}
