@@ -1,7 +1,9 @@
 """Text cleaning: hand-traced cases, contract examples and plan shape."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from stancemeter.functions.text import TOKEN_PATTERN
 from stancemeter.operators import text as T
 
 # [body, parsed_text, unigrams, bigrams, trigrams], traced by hand.
@@ -118,8 +120,9 @@ def test_sql_functions(spark):
 
 
 def test_each_character_is_a_word_a_break_or_white_space(spark):
-    codes = [c for c in range(1, 0x3100) if chr(c).lower() == chr(c)] + [0xFFFD, 0x1F600]
+    codes = [*range(1, 0x3100), 0xFFFD, 0x1F600]
     rows = spark.createDataFrame([(c, f"a{chr(c)}b") for c in codes], "code int, body string")
-    found = {r.code: r.tokens for r in T.tokenize(rows).collect()}
+    tokens = F.regexp_extract_all("body", F.lit(TOKEN_PATTERN), 0)
+    found = {r.code: r.tokens for r in rows.select("code", tokens.alias("tokens")).collect()}
     # Inner punctuation is part of a word.
     assert found == {c: f"a{chr(c)}b".split() for c in codes}
