@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,6 +149,16 @@ def model_ageing(spark: SparkSession, folder: str) -> DataFrame:
     return ageing_of_models(inputs.comments(spark, folder), inputs.labels(spark, folder))
 
 
+@F.udf(VectorUDT())
+def with_number(terms, number):
+    """The vector with one more number at its end.
+
+    ``VectorAssembler`` would describe every term in the column's metadata, which each task of each optimizer
+    step then has to read.
+    """
+    return Vectors.sparse(terms.size + 1, [*terms.indices, terms.size], [*terms.values, float(number)])
+
+
 VOTES = {"terms": None, "terms+comment_score": "c_score", "terms+submission_score": "s_score"}
 
 
@@ -188,9 +198,8 @@ def trial_of_vote_features(
 
     def trial(task: tuple[str, str]) -> DataFrame:
         target, name = task
-        columns = ["terms", VOTES[name]] if VOTES[name] else ["terms"]
-        own = VectorAssembler(inputCols=columns, outputCol="x").transform(vectors.where(F.col("target") == target))
-        own = own.withMetadata("x", {})  # it describes every term, and each later step would copy that
+        x = with_number("terms", VOTES[name]) if VOTES[name] else F.col("terms")
+        own = vectors.where(F.col("target") == target).withColumn("x", x)
         learning = mdl.balance_training_rows(own.where("half = 'train'").select("label", "x"), sizes[target].rows).persist()
         fit = mdl.fit_classifier(learning, reg_param, max_iter)
         learning.unpersist()

@@ -5,6 +5,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from stancemeter.operators import evidence, prepare, replies
 from stancemeter.operators.scoring import StanceModel
@@ -166,6 +167,13 @@ def test_vote_trial_uses_the_same_halves(spark):
         assert all(0.5 < r.test_auc <= 1 for r in own)
 
 
+def test_votes_follow_the_terms_without_a_description_of_each(spark):
+    rows = spark.createDataFrame([(Vectors.sparse(4, [1, 3], [2.0, 1.0]), -7)], ["terms", "votes"])
+    found = rows.select(study_jobs.with_number("terms", "votes").alias("x"))
+    assert found.first().x == Vectors.sparse(5, [1, 3, 4], [2.0, 1.0, -7.0])
+    assert found.schema["x"].metadata == {}
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 def test_vote_trial_of_too_little(spark, rows):
     comments, labels = labelled_tables(spark)
