@@ -77,7 +77,11 @@ def streaming_score_comments(
     fmt: str = "json",
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Score every file in ``source_dir`` not yet processed, append to ``table_path``, return the table."""
+    """Score every file in ``source_dir`` not yet processed, append to ``table_path``, return the table.
+
+    Posts are merged with each batch where they lie: a broadcast would gather all of them on the driver once per batch.
+    """
+    submissions = submissions.hint("merge")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         scored = context.scored_comments(batch, submissions, regions, model, keep_retrieved_on=True)

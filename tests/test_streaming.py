@@ -156,3 +156,20 @@ def test_keyed_table_stays_in_few_folders_and_survives_a_stop(spark, tmp_dir, mo
     assert dict(map(tuple, found.collect())) == want
     folders = {os.path.basename(os.path.dirname(f)) for f in found.inputFiles()}
     assert folders == {"upto-19", "upto-18", "upto-9"}
+
+
+def test_no_batch_gathers_posts_or_regions_on_the_driver(spark, tmp_dir, monkeypatch):
+    plans = []
+    publish = jobs.publish
+
+    def keep_plan(df, folder, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        publish(df, folder, name)
+
+    monkeypatch.setattr(jobs, "publish", keep_plan)
+    _drop_file(f"{tmp_dir}/src", "a.json", _rows(0, 20))
+    subs, regions = _tables(spark)
+    subs.write.parquet(f"{tmp_dir}/posts")
+    subs = spark.read.parquet(f"{tmp_dir}/posts")
+    jobs.streaming_score_comments(spark, f"{tmp_dir}/src", subs, regions, _model(spark), f"{tmp_dir}/scored", f"{tmp_dir}/ckpt")
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
