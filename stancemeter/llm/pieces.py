@@ -1,17 +1,15 @@
-"""Encoding text into SentencePiece ids with joins, and back.
-
-Each distinct word is encoded once.  Its substrings up to the longest piece are
-looked up in the piece table by a join; the matches are the edges of the word's
-lattice, and a fold over them keeps the best path to each position (Viterbi).
-Long words, as in scripts without spaces, take the same steps in a loop that keeps
-one step back per position instead of whole paths.
+"""Encoding text into SentencePiece ids, and back.
+
+The corpus' common words are encoded once each, with joins.  A word's substrings up to
+the longest piece are looked up in the piece table; the matches are the edges of the
+word's lattice, and a fold over them keeps the best path to each position (Viterbi).
+Every task gets their ids by a broadcast.  Most distinct words are rare, though, and
+sending each one to be encoded and back costs more than its lattice: rare words, and long
+ones as in scripts without spaces, take the same steps where their text is read.
 Characters without a piece become their UTF-8 bytes.  A word is a run of letters or
 a run of other characters, with all spaces before it, since pieces don't mix the two.
 Runs of spaces, as in indented code and aligned tables, have pieces of their own.
 
-Documents are put together in blocks: a block gets the ids of its own words by a
-join, and the most common words by a broadcast.
-
 Path scores are sums of log-probabilities, as in a unigram model.  A BPE model's file
 holds ranks instead of probabilities.  There the path with the fewest pieces wins, and of
 those the one whose pieces were merged first.  That is what merging gives for most
@@ -23,10 +21,14 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
+from struct import pack
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,16 +36,20 @@ from stancemeter.llm.tables import documents, stored
 
 MARK = "▁"  # stands for a space
 LONG_WORD = 64  # characters; the lattice of a longer word isn't built with joins
-COMMON_WORDS = 1 << 17  # words whose ids every task gets
-BLOCK_CHARS = 8 << 20  # text put together in one task, about
+COMMON_WORDS = 1 << 17  # words whose ids every task gets, at most
+RARE_WORDS = 1 << 17  # others that a task remembers at a time
+TEXTS_AT_ONCE = 256  # whose new words are encoded together
+MARK_BITS = 20  # of a substring's key, by which most that aren't pieces are told
 LATTICE_WORDS = 40_000  # words whose edges one task groups, about, so that they fit its memory
 UNKNOWN_PENALTY = 10.0
+RANK_STEP = 1e-6  # between the scores of neighbouring ranks
 
 # An edge is one number: where it stops, its cost in steps of a common unit, where it starts, and its piece.
 # A way to a position is the same without the stop, with the cost of the whole way.
 START_BITS, COST_BITS, ID_BITS = 7, 25, 24
 COST_AT = START_BITS + ID_BITS
 STOP_AT = COST_BITS + COST_AT
+NO_EDGE = 1 << 61  # more than any way costs
 FIRST_UNKNOWN = 1 << 23  # from here on an id says at which place a character without a piece stands
 
 # Digits, signs and punctuation, but no space; ranges that Java and Python read alike.
@@ -75,7 +81,7 @@ def read_model(path: str) -> PieceModel:
     scores = {i: model.get_score(i) for i in plain}
     ranked = all(s == int(s) for s in scores.values())
     # Runs of spaces have a score far below all ranks; they count as the last rank.
-    pieces = [(names[i], i, -1 + 1e-6 * max(s, -len(names)) if ranked else s) for i, s in scores.items()]
+    pieces = [(names[i], i, -1 + RANK_STEP * max(s, -len(names)) if ranked else s) for i, s in scores.items()]
     texts = [b"" if s else n.replace(MARK, " ").encode() for n, s in zip(names, special)]
     for value, i in enumerate(byte_ids):
         texts[i] = bytes([value])
@@ -89,38 +95,114 @@ def _words(pattern: str):
     return lambda text: cut(" " + text.replace(MARK, " ")) if text else []
 
 
-def _long_word_ids(
-    word: str, known: dict[str, tuple[int, float]], byte_ids: list[int], longest: int, unknown: float
-) -> list[int]:
-    """The best path through a word of any length, found with one step back per position."""
-    marked = word.replace(" ", MARK)
-    best, back = [0.0], [0]
-    for stop in range(1, len(marked) + 1):
-        top, start = best[-1] + known.get(marked[stop - 1], (0, unknown))[1], stop - 1
-        for k in range(stop - 2, max(0, stop - longest) - 1, -1):
-            found = known.get(marked[k:stop])
-            if found and best[k] + found[1] >= top:
-                top, start = best[k] + found[1], k
-        best.append(top)
-        back.append(start)
-    path, stop = [], len(marked)
-    while stop:
-        piece = marked[back[stop]:stop]
-        path.append([known[piece][0]] if piece in known else [byte_ids[b] for b in piece.encode()])
-        stop = back[stop]
-    return [i for ids in reversed(path) for i in ids]
-
-
-def _short_word_ids(words: DataFrame, model: PieceModel, longest: int, unknown: float) -> DataFrame:
-    """word, ids by joins: edges are looked up, grouped by word and folded into the cheapest path."""
-    highest = max(s for _, _, s in model.pieces)
+def _costs(model: PieceModel) -> tuple[dict[str, tuple[int, int]], int]:
+    """Each piece's id and cost, and the cost of a character without a piece, in whole steps."""
+    scores = [score for _, _, score in model.pieces]
     # Scores are logarithms, 0 at most; a model with higher ones counts costs from its best.
-    base = max(highest, 0.0)
-    unit = (base - unknown) / ((1 << COST_BITS) - 1)
+    base, unknown = max(0.0, *scores), min(scores) - UNKNOWN_PENALTY
+    unit = max(RANK_STEP, (base - unknown) / ((1 << COST_BITS) - 1))
+    return {piece: (i, round((base - s) / unit)) for piece, i, s in model.pieces}, round((base - unknown) / unit)
+
+
+def _longer(keys: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Keys of substrings that have one more letter."""
+    return (keys + letters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) ^ (keys >> np.uint64(29))
+
+
+class _WordIds(dict):
+    """The ids of words as bytes.  A word that is missing is encoded when it is asked for."""
+
+    def __init__(self, model: PieceModel, words: dict[str, bytes]):
+        super().__init__(words)
+        self.costs, self.unknown = _costs(model)
+        self.longest, self.byte_ids = max(map(len, self.costs)), model.byte_ids
+        letters = np.array(list(self.costs)).view("<u4").reshape(len(self.costs), -1)
+        sizes, keys = np.array([len(p) for p in self.costs]), np.zeros(len(self.costs), np.uint64)
+        for k in range(self.longest):
+            keys = np.where(k < sizes, _longer(keys, letters[:, k]), keys)
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.priced = np.array([(cost << COST_AT) + i for i, cost in self.costs.values()])[order]
+        self.marks = np.zeros(1 << MARK_BITS, bool)
+        self.marks[self.keys >> np.uint64(64 - MARK_BITS)] = True
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode many words at once.  Long words and those with characters without a piece wait until they are asked for."""
+        by_length: dict[int, list[str]] = {}
+        for word in words:
+            if word not in self and len(word) <= LONG_WORD:
+                by_length.setdefault(len(word), []).append(word)
+        for length, group in by_length.items():
+            ids, counts = self._cheapest(length, group)
+            data, width = ids.tobytes(), 4 * length
+            plain = (ids.max(axis=1) < FIRST_UNKNOWN).tolist()
+            for i, (word, n) in enumerate(zip(group, counts.tolist())):
+                if plain[i]:
+                    self[word] = data[(i + 1) * width - 4 * n:(i + 1) * width]
+
+    def _cheapest(self, length: int, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of one length, a row each with the last id in the last column, and how many there are."""
+        letters = np.array([w.replace(" ", MARK) for w in words], f"<U{length}").view("<u4").reshape(-1, length)
+        rows, starts = np.arange(len(words)), np.arange(length)
+        keys, edges = np.zeros(letters.shape, np.uint64), []
+        for size in range(1, min(self.longest, length) + 1):
+            keys = _longer(keys[:, :length - size + 1], letters[:, size - 1:])
+            edge = np.full(keys.shape, NO_EDGE)
+            if size == 1:
+                edge[:] = (self.unknown << COST_AT) + FIRST_UNKNOWN + starts
+            at = np.nonzero(self.marks[keys >> np.uint64(64 - MARK_BITS)])
+            place = np.minimum(np.searchsorted(self.keys, keys[at]), len(self.keys) - 1)
+            edge[at] = np.where(self.keys[place] == keys[at], self.priced[place], edge[at])
+            edges.append(edge + (starts[:edge.shape[1]] << ID_BITS))
+        ways = np.zeros((length + 1, len(words)), np.int64)
+        for stop in range(1, length + 1):
+            ways[stop] = np.min([
+                (ways[stop - size] & (-1 << COST_AT)) + edges[size - 1][:, stop - size]
+                for size in range(1, min(self.longest, stop) + 1)
+            ], axis=0)
+        ids, counts = np.zeros(letters.shape, "<i4"), np.zeros(len(words), np.int64)
+        at = np.full(len(words), length)
+        while len(rows):
+            way = ways[at, rows]
+            counts[rows] += 1
+            ids[rows, length - counts[rows]] = way & ((1 << ID_BITS) - 1)
+            at = (way >> ID_BITS) & ((1 << START_BITS) - 1)
+            rows, at = rows[at > 0], at[at > 0]
+        return ids, counts
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.path(word)
+        self[word] = found = pack(f"<{len(ids)}i", *ids)
+        return found
+
+    def path(self, word: str) -> list[int]:
+        """The best path through a word of any length, found with one step back per position."""
+        costs, marked = self.costs, word.replace(" ", MARK)
+        best, back = [0], [0]
+        for stop in range(1, len(marked) + 1):
+            least, start = best[-1] + costs.get(marked[stop - 1], (0, self.unknown))[1], stop - 1
+            for k in range(stop - 2, max(0, stop - self.longest) - 1, -1):
+                found = costs.get(marked[k:stop])
+                if found and best[k] + found[1] <= least:
+                    least, start = best[k] + found[1], k
+            best.append(least)
+            back.append(start)
+        path, stop = [], len(marked)
+        while stop:
+            piece = marked[back[stop]:stop]
+            path.append([costs[piece][0]] if piece in costs else [self.byte_ids[b] for b in piece.encode()])
+            stop = back[stop]
+        return [i for ids in reversed(path) for i in ids]
+
+
+def _short_word_ids(words: DataFrame, model: PieceModel) -> DataFrame:
+    """word, ids by joins: edges are looked up, grouped by word and folded into the cheapest path."""
+    costs, unknown = _costs(model)
+    longest = max(map(len, costs))
     table = words.sparkSession.createDataFrame(
-        [(p, (round((base - s) / unit) << COST_AT) + i) for p, i, s in model.pieces], "piece string, priced long"
+        [(piece, (cost << COST_AT) + i) for piece, (i, cost) in costs.items()], "piece string, priced long"
     )
-    unmatched = (round((base - unknown) / unit) << COST_AT) + FIRST_UNKNOWN
+    unmatched = (unknown << COST_AT) + FIRST_UNKNOWN
     places = words.select("word", F.translate("word", " ", MARK).alias("marked"))
     starts = places.select("word", "marked", F.explode(F.sequence(F.lit(0), F.length("marked") - 1)).alias("start"))
     stops = F.sequence(F.col("start") + 1, F.least(F.length("marked"), F.col("start") + longest))
@@ -170,21 +252,49 @@ def _short_word_ids(words: DataFrame, model: PieceModel, longest: int, unknown:
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """word, ids for a table of distinct words, each with the spaces before it."""
-    longest = max(len(p) for p, _, _ in model.pieces)
-    unknown = min(s for _, _, s in model.pieces) - UNKNOWN_PENALTY
     shared = words.sparkSession.sparkContext.broadcast(model)
 
     def encode_long(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = {piece: (i, score) for piece, i, score in shared.value.pieces}
+        known = _WordIds(shared.value, {})
         for rows in batches:
-            ids = [_long_word_ids(word, known, shared.value.byte_ids, longest, unknown) for word in rows["word"]]
-            yield pd.DataFrame({"word": rows["word"], "ids": ids})
+            yield pd.DataFrame({"word": rows["word"], "ids": [known.path(word) for word in rows["word"]]})
 
-    short = _short_word_ids(words.where(F.length("word") <= LONG_WORD), model, longest, unknown)
+    short = _short_word_ids(words.where(F.length("word") <= LONG_WORD), model)
     long = words.where(F.length("word") > LONG_WORD).select("word")
     return short.union(long.mapInPandas(encode_long, "word string, ids array<int>"))
 
 
+def _common_words(texts: DataFrame, pattern: str) -> DataFrame:
+    """The words that occur most, COMMON_WORDS at most."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words, found = _words(pattern), Counter()
+
+        def repeated() -> pd.DataFrame:
+            # Encoding a word where it stands costs no more than counting it here, if it comes once.
+            rows = [(word, n) for word, n in found.items() if n > 1 and len(word) <= LONG_WORD]
+            return pd.DataFrame(rows, columns=["word", "count"])
+
+        for rows in batches:
+            for text in rows["text"]:
+                found.update(words(text))
+                if len(found) > RARE_WORDS:
+                    yield repeated()
+                    found.clear()
+        yield repeated()
+
+    each = texts.select("text").mapInPandas(count, "word string, count long")
+    level = F.floor(8 * F.log2("count")).alias("level")
+    counts = stored(each.groupBy("word").agg(F.sum("count").alias("count")).select("word", level), "words")
+    room, least = COMMON_WORDS, None
+    for row in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.level
+    return counts.where(F.col("level") >= F.lit(least)).select("word")
+
+
 def _packed(rows: pd.DataFrame) -> dict[str, bytes]:
     """Each word's ids as bytes, converted all at once."""
     if not len(rows):
@@ -194,6 +304,13 @@ def _packed(rows: pd.DataFrame) -> dict[str, bytes]:
     return {word: data[a:b] for word, a, b in zip(rows["word"], [0, *ends.tolist()], ends.tolist())}
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time, so that a task holds little besides its input."""
+    for rows in batches:
+        for start in range(0, len(rows), TEXTS_AT_ONCE):
+            yield rows.slice(start, TEXTS_AT_ONCE)
+
+
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """doc_id, ids for every row of ``docs``.
 
@@ -201,46 +318,40 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     may be missing, and other columns are not read.
     """
     spark, pattern = docs.sparkSession, model.word
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = total // BLOCK_CHARS + 1
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _words(pattern)
-        for rows in batches:
-            for block, own in rows.groupby("block")["text"]:
-                found = Counter(word for text in own for word in words(text))
-                yield pd.DataFrame({"its_block": block, "word": pd.Series(list(found), dtype=object), "count": list(found.values())})
-
-    each = texts.select("block", "text").mapInPandas(count, "its_block long, word string, count long")
-    held = stored(each.groupBy("its_block", "word").agg(F.sum("count").alias("count")), "words-of-blocks")
-    counts = stored(held.groupBy("word").agg(F.sum("count").alias("count")), "words")
-    spread = counts.select("word").repartition(counts.count() // LATTICE_WORDS + 1, "word")
-    words = stored(encode_words(spread, model), "encoded-words")
-    common = counts.where(F.length("word") <= LONG_WORD).orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
-    common = stored(common.select("word"), "common-words")
-    shared = spark.sparkContext.broadcast(_packed(words.join(F.broadcast(common), "word").toPandas()))
-    own = held.select("its_block", "word").join(F.broadcast(common), "word", "left_anti").join(words, "word")
-
-    def assemble(rows: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
-        ids, common_ids, words = _packed(rare), shared.value, _words(pattern)
-        found = [b"".join([common_ids.get(w) or ids[w] for w in words(text)]) for text in rows["text"]]
-        return pd.DataFrame({"doc_id": rows["doc_id"], "ids": [np.frombuffer(x, "<i4") for x in found]})
-
-    return texts.groupBy("block").cogroup(own.groupBy("its_block")).applyInPandas(assemble, "doc_id long, ids array<int>")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    common = _common_words(texts, pattern).repartition(COMMON_WORDS // LATTICE_WORDS + 1, "word")
+    words = stored(encode_words(common, model), "common-words")
+    shared = spark.sparkContext.broadcast((model, _packed(words.toPandas())))
+
+    # Arrow keeps a batch's ids as one block of numbers; in pandas each one would become an object on its way out.
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, known = _words(pattern), _WordIds(*shared.value)
+        most = len(known) + RARE_WORDS
+        for rows in _slices(batches):
+            if len(known) > most:
+                known = _WordIds(*shared.value)
+            cut = [words(text) for text in rows["text"].to_pylist()]
+            known.learn(set(chain.from_iterable(cut)))
+            found = [b"".join(map(known.__getitem__, own)) for own in cut]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(ends.astype("int32"), np.frombuffer(b"".join(found), "<i4"))
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], ids], ["doc_id", "ids"])
+
+    return texts.mapInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Add text, decoded from ids, to every row of ``encoded`` (doc_id, ids)."""
     shared = encoded.sparkSession.sparkContext.broadcast(model.texts)
 
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            raw = [b"".join([shared.value[i] for i in ids.tolist()]) for ids in rows["ids"]]
-            yield rows.assign(text=[x.decode("utf-8", "replace").removeprefix(" ") for x in raw])
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = shared.value.__getitem__
+        for rows in _slices(batches):
+            raw = (b"".join(map(piece, ids.tolist())) for ids in rows["ids"].to_numpy(zero_copy_only=False))
+            texts = pa.array([x.decode("utf-8", "replace").removeprefix(" ") for x in raw], pa.string())
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], texts], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInPandas(join, "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(join, "doc_id long, ids array<int>, text string")
 
 
 def encoded_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:

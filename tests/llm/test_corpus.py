@@ -141,6 +141,17 @@ def test_long_words_encode_like_short_ones(spark, tokenizer_dir, monkeypatch):
     assert {r.word: r.ids for r in pieces.encode_words(words, model).collect()} == short and len(short) == 5
 
 
+def test_rare_words_are_encoded_where_they_stand(spark, tokenizer_dir, monkeypatch):
+    model = pieces.read_model(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
+    joined, join = [], pieces.encode_words
+    monkeypatch.setattr(pieces, "encode_words", lambda words, m: join(joined.append(words) or words, m))
+    docs = make_docs(spark, [f"often seen, often {'unhat' * (i + 1)} 中" for i in range(50)] + ["often", None]).coalesce(1)
+    common = {r.doc_id: list(r.ids) for r in pieces.encode(docs, model).collect()}
+    assert {r.word for r in joined[0].collect()} >= {" often", " seen"} and joined[0].count() < 10
+    monkeypatch.setattr(pieces, "COMMON_WORDS", 0)
+    assert {r.doc_id: list(r.ids) for r in pieces.encode(docs, model).collect()} == common and joined[1].isEmpty()
+
+
 def test_runs_of_spaces_have_pieces(spark, tokenizer_dir):
     model = pieces.read_model(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
     texts = ["if x:\n        return  x\n" + " " * 12 + "# y", "name      size   \na" + " " * 16 + "1", "     "]
