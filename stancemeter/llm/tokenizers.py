@@ -48,6 +48,9 @@ class SentencePieceEncoder:
     def encode(self, pieces: list[str]) -> list[list[int]]:
         return self.model.encode(pieces, num_threads=1)
 
+    def encode_one(self, piece: str) -> list[int]:
+        return self.model.encode(piece)
+
 
 class _ByteLetters(dict):
     """How a byte-level model spells each character."""
@@ -75,6 +78,7 @@ class JsonEncoder:
         import tokenizers
 
         self.model = tokenizers.Tokenizer.from_str(data.decode("utf-8"))
+        self.merges = self.model.model
         self.size = self.model.get_vocab_size(with_added_tokens=True)
         self.direct = False
         step = json.loads(data).get("pre_tokenizer") or {}
@@ -103,7 +107,7 @@ class JsonEncoder:
         if not lower.isalpha() or "Σ" in core or not (core.isascii() or is_normalized("NFC", core)):
             return None
         spelled = lower if lower.isascii() else "".join(map(self.letters.__getitem__, lower))
-        return [token.id for token in self.model.model.tokenize(spelled)] + self.signs[last]
+        return [token.id for token in self.merges.tokenize(spelled)] + self.signs[last]
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
         if not self.direct:
@@ -114,30 +118,34 @@ class JsonEncoder:
             found[i] = ids
         return found
 
+    def encode_one(self, piece: str) -> list[int]:
+        ids = self._merge(piece) if self.direct else None
+        return self.model.encode(piece, add_special_tokens=False).ids if ids is None else ids
+
 
-class WordMemo:
+class WordMemo(dict):
     """Encodes texts through a memo of pieces; ``keep`` makes the remembered value from ids."""
 
     def __init__(self, path: str, data: bytes, keep):
+        super().__init__()
         self.encoder = SentencePieceEncoder(data) if path.endswith(".model") else JsonEncoder(data)
         self.keep = keep
-        self.known: dict = {}
         self.older: dict = {}
 
+    def __missing__(self, piece: str):
+        value = self.older.get(piece)
+        if value is None:
+            value = self.keep(self.encoder.encode_one(piece))
+        self[piece] = value
+        return value
+
     def values(self, texts: Iterable[str | None]):
         """For each text the list of its pieces' values; missing text counts as empty."""
         for text in texts:
-            pieces = self.encoder.split(text or "")
-            new = {p for p in pieces if p not in self.known}
-            if new:
-                if len(self.known) + len(new) > MEMO_ENTRIES:
-                    self.known, self.older = {}, self.known
-                    new = set(pieces)
-                again = {p: self.older[p] for p in new if p in self.older}
-                self.known.update(again)
-                first = list(new - again.keys())
-                self.known.update(zip(first, map(self.keep, self.encoder.encode(first))))
-            yield map(self.known.__getitem__, pieces)
+            if len(self) > MEMO_ENTRIES:
+                self.older = dict(self)
+                self.clear()
+            yield map(self.__getitem__, self.encoder.split(text or ""))
 
 
 _memos: dict[tuple[str, str], WordMemo] = {}  # of this worker process, which runs many tasks

@@ -90,6 +90,19 @@ def test_cut_texts_encode_as_whole_ones(tokenizer_dir):
         assert [[i for ids in values for i in ids] for values in memo.values(texts)] == [list(x) for x in whole]
 
 
+def test_a_full_memo_starts_anew(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(tokenizers, "MEMO_ENTRIES", 3)
+    texts = ["one two three four.", "two five!! six", None, "four. one one seven", "two two"]
+    for name in ("piece_bpe_32k.model", "word_bpe_49k.json"):
+        with open(os.path.join(tokenizer_dir, name), "rb") as f:
+            memo = tokenizers.WordMemo(name, f.read(), tuple)
+        asked, encode = [], memo.encoder.encode_one
+        monkeypatch.setattr(memo.encoder, "encode_one", lambda piece: asked.append(piece) or encode(piece))
+        found = [[i for ids in values for i in ids] for values in memo.values(texts)]
+        assert found == [list(x) for x in memo.encoder.encode([t or "" for t in texts])]
+        assert asked.count("two") == 1 and asked.count("one") == 2 and len(memo) < 8
+
+
 def test_token_files_round_trip(spark, tokenizer_dir, tmp_path):
     import tokenizers as library
 
