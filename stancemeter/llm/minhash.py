@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stancemeter.llm.components import components
@@ -35,6 +35,7 @@ BANDS = 10
 BAND_DRAWS = 3  # a pair at similarity 0.8 shares a bucket with probability 0.9992
 COUNTERS = 1 << 20  # in each of the tables that count words; a word's rarity is the larger one of its two
 COUNTER_BLOCK = 1 << 13  # counters that reach the driver as one row
+MARKS = 1 << 26  # bits that tell which documents are compared
 PIVOTS = 8
 BLOCK_BYTES = 8 << 20  # shingles compared with as many others in one task
 BLOCK = 1 << 17  # draws computed at a time
@@ -157,9 +158,35 @@ def _signatures(docs: DataFrame, rarity) -> DataFrame:
     return docs.mapInPandas(sign, "doc_id long, content binary, bands array<bigint>")
 
 
-def _shingle_sets(docs: DataFrame, rarity) -> DataFrame:
+def _marks(docs: DataFrame) -> np.ndarray:
+    """A bit for each place that some document has, in bytes; of one size for all corpora."""
+    place = _mark("doc_id")
+    blocks = docs.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for row in blocks.collect():
+        start = (row.block - 1) * len(row.bits)  # blocks count from 1
+        marks[start:start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return marks
+
+
+def _mark(doc_id: str) -> Column:
+    """A document's place among the marks, from 1."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS)) + 1
+
+
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, rarity) -> DataFrame:
+    """The shingles of the documents in ``wanted``, and of a few others that share a mark with one.
+
+    Each text is judged where it is read, so none is shuffled to find its document in ``wanted``.
+    """
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(wanted))
+
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
+            place = rows["mark"].to_numpy() - 1
+            rows = rows[(marks.value[place >> 3] >> (place & 7) & 1).astype(bool)]
             sets = [shingle_weights(word_hashes(text)[:, 0], rarity.value) for text in rows["text"]]
             yield pd.DataFrame({
                 "doc_id": rows["doc_id"],
@@ -168,7 +195,8 @@ def _shingle_sets(docs: DataFrame, rarity) -> DataFrame:
                 "weights": [w.tobytes() for _, w in sets],
             })
 
-    return docs.mapInPandas(build, "doc_id long, total double, shingles binary, weights binary")
+    marked = docs.select("doc_id", "text", _mark("doc_id").alias("mark"))
+    return marked.mapInPandas(build, "doc_id long, total double, shingles binary, weights binary")
 
 
 def _similarities(a: pd.Series, a_weights: pd.Series, b: pd.Series, b_weights: pd.Series) -> pd.Series:
@@ -292,9 +320,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     members = stored(keys.join(shared, "bucket"), "members")
     met = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
     buckets = stored(members.join(met, "doc_id").select("doc_id", "bucket", "met"), "buckets")
-    sets = stored(
-        _shingle_sets(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), rarity), "shingles"
-    )
+    sets = stored(_shingle_sets(texts, buckets, rarity), "shingles")
     one = sets.select(F.col("doc_id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in sets.columns[1:]])
     two = sets.select(F.col("doc_id").alias("b"), *[F.col(c).alias(f"b_{c}") for c in sets.columns[1:]])
     same = signed.join(classes.select("content", "first.doc_id").withColumnRenamed("doc_id", "src"), "content")

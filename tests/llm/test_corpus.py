@@ -219,6 +219,15 @@ def test_rarity_covers_every_word(spark):
         assert np.mean(np.abs(factors - (1 + np.log(40 / n) / np.log(40))) < 1e-5) > 0.95
 
 
+def test_shingles_are_built_where_the_texts_are_read(spark):
+    docs = make_docs(spark, [f"text number {i} of some more" for i in range(200)])
+    rarity = spark.sparkContext.broadcast(minhash.Rarity(np.ones(2 * minhash.COUNTERS, np.float32)))
+    wanted = docs.where("doc_id % 50 = 3").select("doc_id")
+    sets = minhash._shingle_sets(docs, wanted, rarity)
+    assert "Join" not in (plan := sets._jdf.queryExecution().executedPlan().toString()) and "Exchange" not in plan
+    assert {r.doc_id for r in sets.collect()} == {3, 53, 103, 153}
+
+
 def test_near_copies_that_are_still_apart_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK_BYTES", 1000)
     rarity = minhash.Rarity(np.ones(2 * minhash.COUNTERS, np.float32))
